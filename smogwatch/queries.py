@@ -76,9 +76,15 @@ def _report_as_of(landed: Landed) -> datetime:
     return latest_run_time(landed.measurement_pages)
 
 
+def _locations(landed: Landed) -> DataFrame:
+    """Bronze locations, computed once and checkpointed (small: one row per station)."""
+    return B.build_locations(landed.location_pages, landed.geocode_lookups).checkpoint()
+
+
 def _bronze_frames(landed: Landed):
-    loc = B.build_locations(landed.location_pages, landed.geocode_lookups)
-    sen = B.build_sensors(loc, landed.sensor_pages)
+    """Bronze tables without loading them: small dimensions checkpointed, readings lazy."""
+    loc = _locations(landed)
+    sen = B.build_sensors(loc, landed.sensor_pages).checkpoint()
     mea = B.build_measurements(landed.measurement_pages, loc)
     return mea, sen, loc
 
@@ -109,7 +115,7 @@ def clean_sensor_list_query(spark: SparkSession, folder: str) -> DataFrame:
 def parse_sensor_list_query(spark: SparkSession, folder: str) -> DataFrame:
     """Stored sensor lists of the locations, parsed to arrays of {id, name}."""
     landed = _landed(spark, folder)
-    loc = B.build_locations(landed.location_pages, landed.geocode_lookups)
+    loc = _locations(landed)
     return loc.select("location_id", parse_sensor_list(loc, "sensors").alias("sensors"))
 
 
@@ -320,7 +326,7 @@ def create_table_like(spark: SparkSession, folder: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated or NULL measurement keys among the readings of every run."""
     landed = _landed(spark, folder)
-    loc = B.build_locations(landed.location_pages, landed.geocode_lookups)
+    loc = _locations(landed)
     rows = B.union_batches(landed.measurement_pages, loc)
     return primary_key_violations(rows, S.MEASUREMENTS.primary_key)
 
@@ -370,25 +376,25 @@ def filter_trailing_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     landed = _landed(spark, folder)
-    loc = B.build_locations(landed.location_pages, landed.geocode_lookups)
+    loc = _locations(landed)
     return B.union_batches(landed.measurement_pages, loc)
 
 
 def unlisted_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     landed = _landed(spark, folder)
-    loc = B.build_locations(landed.location_pages, landed.geocode_lookups)
+    loc = _locations(landed)
     return B.unlisted_sensor_readings(landed.measurement_pages, loc)
 
 
 def measurement_requests(spark: SparkSession, folder: str) -> DataFrame:
     landed = _landed(spark, folder)
-    loc = B.build_locations(landed.location_pages, landed.geocode_lookups)
+    loc = _locations(landed)
     return B.measurement_requests(loc, latest_run_time(landed.location_pages))
 
 
 def lookup_sensor_details(spark: SparkSession, folder: str) -> DataFrame:
     landed = _landed(spark, folder)
-    loc = B.build_locations(landed.location_pages, landed.geocode_lookups)
+    loc = _locations(landed)
     return B.lookup_sensor_details(loc, landed.sensor_pages)
 
 

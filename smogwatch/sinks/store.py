@@ -79,6 +79,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Head commit per table, kept current by this store's own commits (one writer).
+        self._heads: dict[str, object] = {}
 
     # -- addressing -------------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -94,12 +96,17 @@ class TableStore:
 
     # -- reading ----------------------------------------------------------------------
     def head_commit(self, table: str):
+        if table in self._heads:
+            return self._heads[table]
         try:
             log = self.spark.read.schema(COMMIT).parquet(self._commits(table))
+            rows = log.orderBy(F.col("version").desc()).limit(1).collect()
         except AnalysisException:
             return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        head = rows[0] if rows else None
+        if head is not None:
+            self._heads[table] = head
+        return head
 
     def exists(self, table: str) -> bool:
         return self.head_commit(table) is not None
@@ -150,9 +157,9 @@ class TableStore:
             int(rows),
             datetime.now(timezone.utc),
         )
-        self.spark.createDataFrame([entry], COMMIT).coalesce(1).write.mode("append").parquet(
-            self._commits(table)
-        )
+        log = self.spark.createDataFrame([entry], COMMIT)
+        log.coalesce(1).write.mode("append").parquet(self._commits(table))
+        self._heads[table] = log.first()
         return version
 
     def _check_keys(self, staged: DataFrame, spec: TableSpec, table: str) -> None:
