@@ -497,3 +497,19 @@ def city_state_pollution_rank(spark: SparkSession, folder: str) -> DataFrame:
 def sort_report(spark: SparkSession, folder: str) -> DataFrame:
     """city_pollution_rank numbered 1..n in display order."""
     return _sort_report(city_pollution_rank(spark, folder), "pollution_rank", "avg_pm25", "city")
+
+
+# -- streaming ------------------------------------------------------------------------
+def stream_measurement_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed measurement pages as a stream until caught up; read the table back."""
+    from smogwatch.streaming.measurements import landed_page_stream, start_measurement_stream
+
+    landed = _landed(spark, folder)
+    wh = _warehouse(spark, "stream")
+    query = start_measurement_stream(
+        landed_page_stream(spark, folder), _locations(landed), wh.bronze, f"{wh.root}/_stream", available_now=True
+    )
+    query.awaitTermination()
+    if wh.bronze.exists("measurements"):
+        return wh.bronze.read("measurements")
+    return spark.createDataFrame([], S.MEASUREMENTS.schema)

@@ -258,6 +258,45 @@ class TableStore:
         version = self._commit(name, target, new_segments, "upsert", total)
         return LoadResult(name, "upsert", version, rows)
 
+    def replace_groups(
+        self, df: DataFrame, spec: TableSpec, group: list[str], groups: DataFrame, table: str | None = None
+    ) -> LoadResult:
+        """Make ``df`` the only rows of the given groups; other groups stay as they are.
+
+        ``groups`` lists the group values (for example the sensors a batch touched);
+        rows of those groups that ``df`` lacks are removed, so a group can shrink.
+        """
+        name = table or spec.name
+        target = self._target_spec(name, spec)
+        segment, staged, rows = self._stage(name, df, target)
+        self._check_keys(staged, target, name)
+        head = self.head_commit(name)
+        old_segments = [] if head is None else list(head["segments"])
+        chosen = small_side(groups.select(*group).distinct())
+        segment_of = F.regexp_extract(F.input_file_name(), r"/(seg-[^/]+)/[^/]*$", 1)
+        touched = set()
+        if old_segments:
+            touched = {
+                r[0]
+                for r in self.read(name)
+                .select(*group, segment_of.alias("_segment"))
+                .join(chosen, group, "left_semi")
+                .select("_segment")
+                .distinct()
+                .collect()
+            }
+        if rows == 0 and not touched:
+            return LoadResult(name, "replace", None, 0, skipped=True)
+        new_segments = [s for s in old_segments if s not in touched] + ([segment] if rows else [])
+        if touched:
+            rewritten = self._new_segment(name)
+            survivors = self._read_segments(name, sorted(touched), target.schema).join(chosen, group, "left_anti")
+            survivors.write.mode("errorifexists").parquet(f"{self.path(name)}/{rewritten}")
+            new_segments.append(rewritten)
+        total = self._read_segments(name, new_segments, target.schema).count()
+        version = self._commit(name, target, new_segments, "replace", total)
+        return LoadResult(name, "replace", version, rows)
+
     def load(self, df: DataFrame, spec: TableSpec, method: str | None = "upsert", table: str | None = None) -> LoadResult:
         return load_by_method(self, df, spec, method, table=table)
 
