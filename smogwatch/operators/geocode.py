@@ -86,3 +86,45 @@ def geocode_stats(locations: DataFrame) -> DataFrame:
         "api_calls",
         (F.col("_keyed") - F.col("api_calls")).alias("cache_hits"),
     )
+
+
+def geocode_fill_missing(
+    locations: DataFrame,
+    lookups: DataFrame,
+    geocoder,
+    *,
+    partitions: int = 1,
+    calls_per_second: float = 1.0,
+) -> DataFrame:
+    """New geocoder calls for the coordinate keys that have no successful answer yet.
+
+    ``geocoder(latitude, longitude) -> (status, address dict or None)`` is any picklable
+    callable. Calls are spread over ``partitions`` tasks, each paced to
+    ``calls_per_second`` (public geocoders allow one call per second per client, hence
+    one partition by default). Returns rows shaped like the lookup table, to be
+    appended to it; failed calls are kept, with a NULL address.
+    """
+    import time
+    from datetime import datetime, timezone
+
+    import pandas as pd
+
+    from smogwatch.schemas import GEOCODE_LOOKUPS
+
+    missing = distinct_geocode_keys(locations, latest_addresses(lookups))
+    fields = [f.name for f in GEOCODE_LOOKUPS["address"].dataType.fields]
+
+    def call(batches):
+        for batch in batches:
+            rows = []
+            for lat, lon in zip(batch["latitude"], batch["longitude"]):
+                status, address = geocoder(float(lat), float(lon))
+                rows.append({
+                    "latitude": lat, "longitude": lon, "looked_up_at": datetime.now(timezone.utc),
+                    "status": int(status),
+                    "address": None if address is None else {f: address.get(f) for f in fields},
+                })
+                time.sleep(1.0 / calls_per_second)
+            yield pd.DataFrame(rows, columns=GEOCODE_LOOKUPS.fieldNames())
+
+    return missing.repartition(partitions, "latitude", "longitude").mapInPandas(call, GEOCODE_LOOKUPS)
