@@ -9,8 +9,24 @@ unrounded readings, which carry at most three decimals) so rounding is exact.
 
 from __future__ import annotations
 
-# Bronze tables and the pieces they are built from, as a chain of CTEs.
-BRONZE_CTES = """
+
+
+def clean_sensors_sql(column: str) -> str:
+    """Cleaned sensor list of a raw JSON text column."""
+    return CLEAN_SENSORS.replace("sensors", column)
+
+
+CLEAN_SENSORS = """CASE WHEN json_valid(sensors) AND json_type(sensors) = 'ARRAY' THEN
+            '[' || array_to_string(list_transform(
+                list_filter(from_json(sensors, '["JSON"]'),
+                    lambda e: json_type(e) = 'OBJECT' AND json_type(e, '$.id') IS NOT NULL
+                              AND json_type(e, '$.id') <> 'NULL'),
+                lambda e: '{"id":' || json_extract(e, '$.id')::VARCHAR || ',"name":'
+                          || coalesce(json_extract(e, '$.name')::VARCHAR, 'null') || '}'), ',') || ']'
+        ELSE '[]' END"""
+
+# Locations and sensors and the pieces they are built from, as a chain of CTEs.
+LOCATION_CTES = """
 WITH
 lp AS (
     SELECT DISTINCT ON (country_id, fetched_at, id_from, id_to, page) *
@@ -62,14 +78,7 @@ enriched AS (
 ),
 bronze_locations AS (
     SELECT location_id, name, locality, city, state, country_code, country_name,
-        CASE WHEN json_valid(sensors) AND json_type(sensors) = 'ARRAY' THEN
-            '[' || array_to_string(list_transform(
-                list_filter(from_json(sensors, '["JSON"]'),
-                    lambda e: json_type(e) = 'OBJECT' AND json_type(e, '$.id') IS NOT NULL
-                              AND json_type(e, '$.id') <> 'NULL'),
-                lambda e: '{"id":' || json_extract(e, '$.id')::VARCHAR || ',"name":'
-                          || coalesce(json_extract(e, '$.name')::VARCHAR, 'null') || '}'), ',') || ']'
-        ELSE '[]' END AS sensors,
+        {clean_sensors} AS sensors,
         timezone, CAST(is_mobile AS VARCHAR) AS is_mobile, first_updated_utc, last_updated_utc
     FROM enriched
 ),
@@ -111,28 +120,38 @@ bronze_sensors AS (
            p.location_id AS location_id
     FROM sen_rec JOIN pairs p ON p.sensor_id = sen_rec.requested
 ),
-mp AS (
+"""
+
+
+def measurement_ctes(suffix: str = "", run_id: int | None = None) -> str:
+    """The measurement chain as CTEs whose names end in ``suffix``; ``run_id`` keeps one run."""
+    where = "" if run_id is None else f"WHERE run_id = {int(run_id)}"
+    return MEASUREMENT_TEMPLATE.format(s=suffix, where=where)
+
+
+MEASUREMENT_TEMPLATE = """
+mp{s} AS (
     SELECT DISTINCT ON (datetime_from, datetime_to, fetched_at, page, sensor_id) *
-    FROM measurement_pages
+    FROM measurement_pages {where}
 ),
-mp_fe AS (
+mp_fe{s} AS (
     SELECT *, MIN(CASE WHEN coalesce(len(results), 0) = 0 THEN page END)
         OVER (PARTITION BY sensor_id, datetime_from, datetime_to, run_id) AS first_empty
-    FROM mp
+    FROM mp{s}
 ),
-mrec AS (
+mrec{s} AS (
     SELECT location_id, sensor_id, run_id, datetime_from, datetime_to, page,
            unnest(range(1, len(results) + 1)) AS position, unnest(results) AS r
-    FROM mp_fe
+    FROM mp_fe{s}
     WHERE (first_empty IS NULL OR page < first_empty) AND len(results) > 0
 ),
-mrec_in AS (
-    SELECT * FROM mrec
+mrec_in{s} AS (
+    SELECT * FROM mrec{s}
     WHERE r.period.datetimeFrom.utc IS NOT NULL
       AND CAST(r.period.datetimeFrom.utc AS TIMESTAMPTZ) >= CAST(datetime_from AS TIMESTAMPTZ)
       AND CAST(r.period.datetimeFrom.utc AS TIMESTAMPTZ) < CAST(datetime_to AS TIMESTAMPTZ)
 ),
-flat_m AS (
+flat_m{s} AS (
     SELECT sensor_id, r.period.datetimeFrom.utc AS period_datetime_from,
            CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS value,
            r.parameter.name AS parameter_name, r.parameter.id AS parameter_id,
@@ -142,20 +161,24 @@ flat_m AS (
            r.summary.q98 AS summary_q98, r.summary.max AS summary_max,
            r.summary.avg AS summary_avg, r.summary.sd AS summary_sd,
            location_id, run_id
-    FROM mrec_in
+    FROM mrec_in{s}
 ),
-m_rows AS (
-    SELECT f.* FROM flat_m f
+m_rows{s} AS (
+    SELECT f.* FROM flat_m{s} f
     SEMI JOIN pairs p ON p.location_id = f.location_id AND p.sensor_id = f.sensor_id
     WHERE f.parameter_name = 'pm25'
 ),
-bronze_measurements AS (
+bronze_measurements{s} AS (
     SELECT sensor_id, period_datetime_from, value, parameter_name, parameter_id, units,
            period_datetime_to, summary_min, summary_q02, summary_q25, summary_median,
            summary_q75, summary_q98, summary_max, summary_avg, summary_sd, location_id
-    FROM m_rows
+    FROM m_rows{s}
     QUALIFY run_id = max(run_id) OVER (PARTITION BY sensor_id, period_datetime_from)
 ),
+"""
+
+
+READING_CTES = """
 readings AS (
     SELECT m.sensor_id, m.location_id, m.value, l.city, l.state
     FROM bronze_measurements m
@@ -172,6 +195,10 @@ cents AS (
 """
 
 
+LOCATION_CTES = LOCATION_CTES.replace("{clean_sensors}", CLEAN_SENSORS)
+BRONZE_CTES = LOCATION_CTES + measurement_ctes() + READING_CTES
+
+
 def _half_away(num: str, den: str) -> str:
     """Integer ``num / den`` rounded half away from zero (den > 0)."""
     return f"(sign({num}) * ((2 * abs({num}) + ({den})) // (2 * ({den}))))"
@@ -327,9 +354,105 @@ def reference_sql() -> dict[str, str]:
     }
     out = {name: _with_bronze(sql if sql.lstrip().startswith(",") else "\n" + sql) for name, sql in final.items()}
     out.update(STANDALONE)
+    out.update(_composed(out))
     return out
 
 
+# Run ids of the test tables: first run, retry run a week later, second range.
+FIRST_RUN, RETRY_RUN, LAST_RUN = 20240701, 20240708, 20250101
+
+
+def _chain(*parts: str) -> str:
+    return "".join(parts).rstrip().rstrip(",") + "\n"
+
+
+def _slices(*runs: int) -> str:
+    return _chain(LOCATION_CTES, *[measurement_ctes(f"_{i}", r) for i, r in enumerate(runs)])
+
+
+def _count(name: str, statement: str, label: str = "report_name") -> str:
+    return f"SELECT '{name}' AS {label}, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({statement})"
+
+
+def _composed(base: dict[str, str]) -> dict[str, str]:
+    """Statements built from other statements: counts, positions and run slices."""
+    reports = ["city_pollution_rank", "state_pm25_avg_rank", "city_pm25_variability_rank",
+               "city_pm25_aqi_category", "state_pm25_aqi_category"]
+    report_counts = " UNION ALL ".join(_count(n, base[n]) for n in reports)
+    table_counts = " UNION ALL ".join(
+        _count(t, f"{BRONZE_CTES.rstrip().rstrip(',')} SELECT * FROM bronze_{t}", "table_name")
+        for t in ("locations", "sensors", "measurements")
+    )
+    layered = " UNION ALL ".join(
+        [f"SELECT '{layer}' AS layer, table_name, row_count FROM ({table_counts})" for layer in ("bronze", "gold")]
+        + [f"SELECT 'gold' AS layer, report_name AS table_name, row_count FROM ({report_counts})"]
+    )
+    stamps = " UNION ALL ".join(
+        f"SELECT '{n}' AS report_name, MIN(updated_at) AS updated_at, CAST(COUNT(*) AS BIGINT) AS row_count"
+        f" FROM ({base[n]})"
+        for n in ("city_pm25_aqi_category", "state_pm25_aqi_category")
+    )
+    key = "b.sensor_id = a.sensor_id AND b.period_datetime_from = a.period_datetime_from"
+    upsert = _slices(FIRST_RUN, RETRY_RUN) + (
+        f"SELECT * FROM bronze_measurements_0 a WHERE NOT EXISTS (SELECT 1 FROM bronze_measurements_1 b WHERE {key})"
+        " UNION ALL SELECT * FROM bronze_measurements_1"
+    )
+    bronze = BRONZE_CTES.rstrip().rstrip(",") + "\n"
+    first_values = bronze + (
+        "SELECT DISTINCT value, CAST(ROUND(CAST(CAST(value AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DECIMAL(28, 2))"
+        " AS value_2dp FROM bronze_measurements WHERE value IS NOT NULL"
+    )
+    bands = """CASE WHEN value_2dp <= 9.0 THEN {0} WHEN value_2dp <= 35.4 THEN {1}
+            WHEN value_2dp <= 55.4 THEN {2} WHEN value_2dp <= 125.4 THEN {3}
+            WHEN value_2dp <= 225.4 THEN {4} ELSE {5} END"""
+    labels = bands.format("'Good'", "'Moderate'", "'Unhealthy for Sensitive Groups'", "'Unhealthy'",
+                          "'Very Unhealthy'", "'Hazardous'")
+    return {
+        "scan_sql": report_counts,
+        "gold_reports": report_counts,
+        "gold_staging": table_counts,
+        "full_refresh": layered,
+        "stamp_updated_at": stamps,
+        "materialize_query": base["city_pollution_rank"],
+        "sort_report": (
+            "SELECT CAST(ROW_NUMBER() OVER (ORDER BY pollution_rank, avg_pm25 DESC NULLS FIRST, city NULLS LAST)"
+            f" AS INTEGER) AS position, city, avg_pm25, sample_count, pollution_rank FROM ({base['city_pollution_rank']})"
+        ),
+        "write_upsert": upsert,
+        "load_by_method": upsert,
+        "write_overwrite": _slices(RETRY_RUN) + "SELECT * FROM bronze_measurements_0",
+        "write_append": _slices(FIRST_RUN, LAST_RUN)
+        + "SELECT * FROM bronze_measurements_0 UNION ALL SELECT * FROM bronze_measurements_1",
+        "create_table_like": bronze + "SELECT * FROM bronze_measurements WHERE false",
+        "preview_dry_run": bronze + "SELECT * FROM bronze_measurements ORDER BY sensor_id, period_datetime_from LIMIT 5",
+        "stream_measurement_pages": bronze + "SELECT * FROM bronze_measurements",
+        "round_decimal": first_values,
+        "aqi_category": (
+            f"SELECT value_2dp, {labels} AS aqi_category, CAST({bands.format(1, 2, 3, 4, 5, 6)} AS INTEGER)"
+            f" AS aqi_category_order FROM (SELECT DISTINCT value_2dp FROM ({first_values})"
+            " UNION SELECT CAST(NULL AS DECIMAL(28, 2)))"
+        ),
+        "round_coordinates": bronze + (
+            "SELECT DISTINCT latitude, longitude, lat5, lon5 FROM keyed_loc"
+        ),
+        "parse_sensor_list": bronze + "SELECT location_id, ents AS sensors FROM listing_lists",
+        "filter_trailing_months": bronze + (
+            "SELECT sensor_id, period_datetime_from, period_datetime_to FROM bronze_measurements"
+            " WHERE CAST(period_datetime_to AS TIMESTAMPTZ) >= TIMESTAMPTZ '2024-07-01 00:00:00+00'"
+        ),
+        "lookup_sensor_details": bronze + (
+            ", detail AS (SELECT sensor_id, run_id, fetched_at, unnest(results) AS r"
+            " FROM (SELECT DISTINCT ON (fetched_at, page, sensor_id) * FROM sensor_pages) WHERE len(results) > 0)"
+            " SELECT l.location_id, d.sensor_id, d.run_id, d.fetched_at, d.r.id AS record_id, d.r.name AS name,"
+            " d.r.parameter.name AS parameter_name FROM listing l JOIN detail d ON d.sensor_id = l.e.id"
+        ).replace("\n, detail", " detail", 1).replace(bronze + " detail", bronze.rstrip() + ",\ndetail"),
+        "clean_sensor_list": (
+            "SELECT raw_sensors, " + clean_sensors_sql("raw_sensors") + " AS sensors FROM"
+            " (SELECT DISTINCT r.sensors AS raw_sensors FROM (SELECT unnest(results) AS r FROM location_pages))"
+        ),
+    }
+
+
 # Statements that need none of the bronze chain.
 STANDALONE = {
     "address_city_state": """

@@ -10,17 +10,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-LANDED_TABLES = ("location_pages", "sensor_pages", "measurement_pages", "geocode_lookups")
-
-
 def duckdb_connection(folder: str):
-    """An in-process DuckDB with the landed tables of ``folder`` as views (UTC session)."""
+    """An in-process DuckDB with every ``<table>.parquet`` of ``folder`` as a view (UTC session)."""
     import duckdb
+    from pathlib import Path
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in LANDED_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    for path in sorted(Path(folder).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
