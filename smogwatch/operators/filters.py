@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,16 @@ def as_of_utc(as_of: datetime | str) -> datetime:
 def filter_trailing_months(
     df: DataFrame, as_of: datetime | str, months_back: int = 6, column: str = "period_datetime_to"
 ) -> DataFrame:
-    """Rows whose period ends at or after the cutoff; no upper bound."""
+    """Rows whose period ends at or after the cutoff; no upper bound.
+
+    The exact test reads the text as a UTC instant, which a Parquet scan cannot use.
+    In front of it sits a plain text comparison with the date one day before the
+    cutoff: zero-padded ISO-8601 text of any instant at or after the cutoff sorts at or
+    after that date whatever its UTC offset, so the comparison drops nothing the exact
+    test keeps, and it is pushed to the scan, where row-group statistics skip old data.
+    """
     cutoff = trailing_cutoff(as_of, months_back)
-    return df.where(utc_instant(F.col(column)) >= F.lit(cutoff))
+    earliest_text = (cutoff - timedelta(days=1)).strftime("%Y-%m-%d")
+    return df.where(F.col(column) >= F.lit(earliest_text)).where(
+        utc_instant(F.col(column)) >= F.lit(cutoff)
+    )

@@ -57,7 +57,10 @@ def load_bronze_measurements(
     """Load measurements; an empty result skips the load whatever the method."""
     check_method(method)
     rows = B.build_measurements(landed.measurement_pages, bronze.read("locations"), run_id)
-    return load_by_method(bronze, rows, S.MEASUREMENTS, method)
+    # Time-ordered files give row groups narrow period ranges, which the reports' pushed
+    # period filter can skip.
+    clustered = rows.sortWithinPartitions("period_datetime_to", "sensor_id")
+    return load_by_method(bronze, clustered, S.MEASUREMENTS, method)
 
 
 @dataclass(frozen=True)

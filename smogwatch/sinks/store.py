@@ -187,8 +187,14 @@ class TableStore:
             return TableSpec(table, stored.schema, stored.primary_key)
         return TableSpec(table, spec.schema, spec.primary_key)
 
-    def append(self, df: DataFrame, spec: TableSpec, table: str | None = None) -> LoadResult:
-        """Add rows; create the table if absent; reject keys that are NULL, repeated or stored."""
+    def append(
+        self, df: DataFrame, spec: TableSpec, table: str | None = None, check_stored: bool = True
+    ) -> LoadResult:
+        """Add rows; create the table if absent; reject keys that are NULL, repeated or stored.
+
+        ``check_stored=False`` skips the scan for stored keys when the caller has
+        already excluded them (as an anti join against the table does).
+        """
         name = table or spec.name
         target = self._target_spec(name, spec)
         segment, staged, rows = self._stage(name, df, target)
@@ -197,7 +203,7 @@ class TableStore:
         self._check_keys(staged, target, name)
         head = self.head_commit(name)
         old_segments = [] if head is None else list(head["segments"])
-        if old_segments and target.primary_key:
+        if old_segments and target.primary_key and check_stored:
             keys = list(target.primary_key)
             stored = self.read(name).select(*keys)
             clash = stored.join(small_side(staged.select(*keys)), keys, "left_semi").limit(5).collect()

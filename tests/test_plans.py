@@ -39,3 +39,15 @@ def test_reading_pages_shuffle_once(spark, data_root):
     text = rows._jdf.queryExecution().sparkPlan().toString()
     page_side = text.split("BroadcastExchange")[0]
     assert len(re.findall(r"Exchange hashpartitioning", page_side)) <= 1
+
+
+def test_period_filter_reaches_the_scan(spark, data_root, warehouse):
+    from smogwatch.operators.filters import filter_trailing_months
+    from smogwatch.plans.jobs import Warehouse, load_bronze_locations, load_bronze_measurements
+
+    landed = Landed.read(spark, str(data_root / "sf0.001"))
+    wh = Warehouse(spark, warehouse)
+    load_bronze_locations(landed, wh.bronze)
+    load_bronze_measurements(landed, wh.bronze)
+    kept = filter_trailing_months(wh.bronze.read("measurements"), "2025-01-01T00:00:00Z", 6)
+    assert "GreaterThanOrEqual(period_datetime_to,2024-06-30)" in plan_text(kept)
