@@ -15,13 +15,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from smogwatch import schemas as S
 from smogwatch.functions import (
     aqi_category,
     aqi_category_order,
-    address_city_state,
     clean_sensor_list,
     exact_decimal,
     iso_utc_text,

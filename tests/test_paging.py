@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from smogwatch.sources import paging as P
 from tests import rows as T
