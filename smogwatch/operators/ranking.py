@@ -5,7 +5,8 @@ single partition. Here the distinct order keys are counted, range-partitioned in
 the requested order, numbered by a running count inside each range, and offset by
 the totals of the ranges before it (one small row per range). The rank of a key is
 1 + the number of rows ordered strictly before it, so ties share a rank and leave a
-gap, and NULL placement follows the sort expressions.
+gap, and NULL placement follows the sort expressions. The range-partitioned keys are
+checkpointed to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -40,8 +41,13 @@ def global_rank(
     keys = list(keys)
     counted = df if in_place else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     rows = F.lit(1).cast("long") if in_place else F.col("_rows")
-    ranged = counted.repartitionByRange(_range_partitions(df), *order).withColumn(
-        "_range", F.spark_partition_id()
+    # The range ids must be the same for the running counts and for the range totals;
+    # a checkpoint fixes them (and the keys) once, instead of relying on both branches
+    # re-sampling the same range bounds.
+    ranged = (
+        counted.repartitionByRange(_range_partitions(df), *order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
     before_in_range = F.coalesce(
         F.sum(rows).over(
