@@ -10,14 +10,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch import schemas as S
 from smogwatch.functions.timefmt import as_utc
+from smogwatch.operators.filters import as_of_utc
 from smogwatch.plans import bronze as B
-from smogwatch.plans.reports import REPORTS
+from smogwatch.plans.reports import REPORTS, reports_from_readings
 from smogwatch.sinks.store import LoadResult, TableStore, check_method, load_by_method
 from smogwatch.sources.landed import Landed
 
@@ -118,14 +120,20 @@ def gold_staging(
     )
 
 
+def report_readings_of(store: TableStore, as_of: datetime | str, months_back: int = 6, parameter_name: str = "pm25"):
+    """The joined, filtered readings all five reports share, over a layer's tables."""
+    from smogwatch.plans.reports import report_readings
+
+    return report_readings(
+        store.read("measurements"), store.read("sensors"), store.read("locations"),
+        as_of=as_of_utc(as_of), months_back=months_back, parameter_name=parameter_name,
+    )
+
+
 def report_frames(store: TableStore, as_of: datetime | str, months_back: int = 6, parameter_name: str = "pm25"):
     """The five reports over a layer's tables, all with one ``as_of``."""
-    m, s, loc = store.read("measurements"), store.read("sensors"), store.read("locations")
     moment = as_utc(as_of)
-    return {
-        name: fn(m, s, loc, as_of=moment, months_back=months_back, parameter_name=parameter_name)
-        for name, fn in REPORTS.items()
-    }
+    return reports_from_readings(report_readings_of(store, moment, months_back, parameter_name), moment)
 
 
 def materialize_query(
@@ -155,15 +163,21 @@ def gold_reports(
 
     Returns (report_name, row_count).
     """
+    if mode not in ("query", "table"):
+        raise ValueError(f"unknown report mode {mode!r}")
+    moment = as_utc(as_of)
+    # The five reports share one read of the readings, kept for the run and then released.
+    readings = report_readings_of(gold, moment, months_back, parameter_name).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
-    for name, frame in report_frames(gold, as_of, months_back, parameter_name).items():
-        if mode == "query":
-            out.append((name, frame.count()))
-        elif mode == "table":
-            materialize_query(gold, frame, name)
-            out.append((name, gold.row_count(name)))
-        else:
-            raise ValueError(f"unknown report mode {mode!r}")
+    try:
+        for name, frame in reports_from_readings(readings, moment).items():
+            if mode == "query":
+                out.append((name, frame.count()))
+            else:
+                materialize_query(gold, frame, name)
+                out.append((name, gold.row_count(name)))
+    finally:
+        readings.unpersist()
     return _counts_frame(gold.spark, out, [("report_name", T.StringType()), ("row_count", T.LongType())])
 
 

@@ -156,6 +156,23 @@ def state_pm25_aqi_category(measurements, sensors, locations, *, as_of, months_b
     return ordered_report(r, "pollution_rank", "avg_pm25", "state")
 
 
+def reports_from_readings(readings: DataFrame, as_of: datetime | str) -> dict[str, DataFrame]:
+    """The five stored reports over already filtered and joined readings."""
+    return {
+        "city_pollution_rank": ordered_report(rounded_mean_rank(readings, ["city"]), "pollution_rank", "avg_pm25", "city"),
+        "state_pm25_avg_rank": ordered_report(rounded_mean_rank(readings, ["state"]), "pollution_rank", "avg_pm25", "state"),
+        "city_pm25_variability_rank": ordered_report(
+            variability_rank(readings, ["city"]), "variability_rank", "pm25_stddev", "city"
+        ),
+        "city_pm25_aqi_category": ordered_report(
+            aqi_category_rank(readings, ["city"], as_of), "pollution_rank", "avg_pm25", "city"
+        ),
+        "state_pm25_aqi_category": ordered_report(
+            aqi_category_rank(readings, ["state"], as_of), "pollution_rank", "avg_pm25", "state"
+        ),
+    }
+
+
 # The reports that the gold load stores, each under its own name.
 REPORTS = {
     "city_pollution_rank": city_pollution_rank,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,7 +246,11 @@ def scan_sql(spark: SparkSession, folder: str) -> DataFrame:
     landed = _landed(spark, folder)
     mea, sen, loc = _bronze_frames(landed)
     as_of = _report_as_of(landed)
-    counts = [(name, fn(mea, sen, loc, as_of=as_of).count()) for name, fn in R.REPORTS.items()]
+    readings = R.report_readings(mea, sen, loc, as_of=as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = [(name, frame.count()) for name, frame in R.reports_from_readings(readings, as_of).items()]
+    finally:
+        readings.unpersist()
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
