@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.operators.sizing import small_side
+from smogwatch.session import ensure_checkpoint_dir
 
 
 def _range_partitions(df: DataFrame) -> int:
@@ -38,6 +39,7 @@ def global_rank(
     ranked directly, which suits inputs with few rows per key (one row per city after a
     group-by); otherwise distinct keys are counted first and ranks joined back.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = list(keys)
     counted = df if in_place else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     rows = F.lit(1).cast("long") if in_place else F.col("_rows")

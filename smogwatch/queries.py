@@ -47,7 +47,7 @@ from smogwatch.operators.ranking import sort_report as _sort_report
 from smogwatch.plans import bronze as B
 from smogwatch.plans import jobs as J
 from smogwatch.plans import reports as R
-from smogwatch.session import new_run_folder
+from smogwatch.session import ensure_checkpoint_dir, new_run_folder
 from smogwatch.sinks.store import TableStore, load_by_method
 from smogwatch.sources import paging as P
 from smogwatch.sources.landed import Landed, read_landed
@@ -55,6 +55,7 @@ from smogwatch.sources.landed import Landed, read_landed
 
 # -- inputs ---------------------------------------------------------------------------
 def _landed(spark: SparkSession, folder: str) -> Landed:
+    ensure_checkpoint_dir(spark)
     return Landed.read(spark, folder)
 
 

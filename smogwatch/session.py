@@ -15,19 +15,34 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder jobs write to: ``spark.checkpoint.dir`` as the session names it.
+
+    Where it is unset, a folder under the session's warehouse directory (shared storage
+    on a cluster) becomes the checkpoint folder, so ``DataFrame.checkpoint`` works.
+    """
     value = spark.conf.get(CHECKPOINT_SETTING, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"no shared folder: set {CHECKPOINT_SETTING} to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                f"no shared folder: set {CHECKPOINT_SETTING} to a folder every executor can reach"
+            )
+        value = f"{warehouse.rstrip('/')}/_smogwatch_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder (see ``shared_folder``)."""
+    if not spark.sparkContext.getCheckpointDir():
+        shared_folder(spark)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's tables under the shared folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
