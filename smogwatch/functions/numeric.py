@@ -14,9 +14,7 @@ from pyspark.sql import types as T
 
 EXACT = T.DecimalType(38, 18)
 TWO_PLACES = T.DecimalType(28, 2)
-# A sum of hundredths or of exact readings, narrowed so that ``sum / count`` keeps 18 places.
-SUM_OF_HUNDREDTHS = T.DecimalType(22, 2)
-SUM_OF_EXACT = T.DecimalType(38, 18)
+# Counts as decimals, so that ``sum / count`` keeps 18 places.
 COUNT = T.DecimalType(20, 0)
 
 
