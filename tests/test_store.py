@@ -87,3 +87,33 @@ def test_load_by_method(spark, warehouse):
         load_by_method(store, frame(spark, [(9, "z", None)]), SPEC, "Upsert")
     load_by_method(store, frame(spark, [(2, "c", None)]), SPEC, "INSERT", case_insensitive=True)
     assert content(store) == [(1, "b", "x"), (2, "c", None)]
+
+
+def test_upsert_rewrites_only_segments_holding_batch_keys(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    store.append(frame(spark, [(1, "a", None), (2, "b", None)]), SPEC)
+    store.append(frame(spark, [(3, "c", None), (4, "d", None)]), SPEC)
+    before = set(store.head_commit("places")["segments"])
+    store.upsert(frame(spark, [(4, "d2", "z"), (5, "e", None)]), SPEC)
+    after = set(store.head_commit("places")["segments"])
+    assert len(before & after) == 1  # the segment of keys 1 and 2 is kept as it was
+    assert content(store) == [(1, "a", None), (2, "b", None), (3, "c", None), (4, "d2", "z"), (5, "e", None)]
+
+
+def test_replace_groups_can_shrink_a_group(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    grouped = TableSpec("g", T.StructType([T.StructField("s", T.LongType()), T.StructField("day", T.StringType())]),
+                        ("s", "day"))
+    store.append(spark.createDataFrame([(1, "d1"), (1, "d2"), (2, "d1")], grouped.schema), grouped)
+    groups = spark.createDataFrame([(1,)], "s long")
+    store.replace_groups(spark.createDataFrame([(1, "d3")], grouped.schema), grouped, ["s"], groups)
+    assert sorted(tuple(r) for r in store.read("g").collect()) == [(1, "d3"), (2, "d1")]
+    store.replace_groups(spark.createDataFrame([], grouped.schema), grouped, ["s"], groups)
+    assert sorted(tuple(r) for r in store.read("g").collect()) == [(2, "d1")]
+
+
+def test_a_new_store_on_the_same_folder_sees_committed_versions(spark, warehouse):
+    TableStore(spark, warehouse).overwrite(frame(spark, [(1, "a", "x")]), SPEC)
+    again = TableStore(spark, warehouse)
+    assert again.spec("places").primary_key == ("location_id",)
+    assert content(again) == [(1, "a", "x")]
