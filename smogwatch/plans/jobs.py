@@ -111,9 +111,10 @@ def gold_staging(
         source_spec = bronze.spec(spec.name)
         target = gold.create_like(source_spec, spec.name)
         source = bronze.read(spec.name)
-        if not source.isEmpty():
-            staged = source.select(*target.columns).sortWithinPartitions(*ordering[spec.name])
-            load_by_method(gold, staged, target, chosen)
+        # An empty source commits nothing (the store skips empty batches), so the gold
+        # table stays as it was.
+        staged = source.select(*target.columns).sortWithinPartitions(*ordering[spec.name])
+        load_by_method(gold, staged, target, chosen)
         out.append((spec.name, gold.row_count(spec.name)))
     return _counts_frame(
         gold.spark, out, [("table_name", T.StringType()), ("row_count", T.LongType())]
@@ -192,7 +193,7 @@ STEP_LOG = S.TableSpec(
             T.StructField("finished_at", T.TimestampType()),
         ]
     ),
-    ("run_name", "step"),
+    ("run_name", "as_of", "step"),
 )
 
 
@@ -212,7 +213,8 @@ def _finished_steps(wh: Warehouse, run_name: str, as_of: datetime) -> set[str]:
 def _mark_finished(wh: Warehouse, run_name: str, as_of: datetime, step: str) -> None:
     log = TableStore(wh.spark, f"{wh.root}/control")
     row = wh.spark.createDataFrame([(run_name, as_of, step, datetime.now(timezone.utc))], STEP_LOG.schema)
-    log.upsert(row, STEP_LOG)
+    # A finished step is never run again for the same run name and as_of, so the key is new.
+    log.append(row, STEP_LOG, check_stored=False)
 
 
 def full_refresh(

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,9 +157,10 @@ class TableStore:
             int(rows),
             datetime.now(timezone.utc),
         )
-        log = self.spark.createDataFrame([entry], COMMIT)
-        log.coalesce(1).write.mode("append").parquet(self._commits(table))
-        self._heads[table] = log.first()
+        self.spark.createDataFrame([entry], COMMIT).coalesce(1).write.mode("append").parquet(
+            self._commits(table)
+        )
+        self._heads[table] = Row(**dict(zip(COMMIT.fieldNames(), entry)))
         return version
 
     def _check_keys(self, staged: DataFrame, spec: TableSpec, table: str) -> None:
