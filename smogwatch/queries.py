@@ -467,35 +467,34 @@ def rank_desc_nulls_last(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- reports --------------------------------------------------------------------------
-def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _report(spark: SparkSession, folder: str, report) -> DataFrame:
     landed = _landed(spark, folder)
     mea, sen, loc = _bronze_frames(landed)
-    fn = R.REPORTS.get(name) or R.city_state_pollution_rank
-    return fn(mea, sen, loc, as_of=_report_as_of(landed))
+    return report(mea, sen, loc, as_of=_report_as_of(landed))
 
 
 def city_pollution_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "city_pollution_rank")
+    return _report(spark, folder, R.city_pollution_rank)
 
 
 def state_pm25_avg_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "state_pm25_avg_rank")
+    return _report(spark, folder, R.state_pm25_avg_rank)
 
 
 def city_pm25_variability_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "city_pm25_variability_rank")
+    return _report(spark, folder, R.city_pm25_variability_rank)
 
 
 def city_pm25_aqi_category(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "city_pm25_aqi_category")
+    return _report(spark, folder, R.city_pm25_aqi_category)
 
 
 def state_pm25_aqi_category(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "state_pm25_aqi_category")
+    return _report(spark, folder, R.state_pm25_aqi_category)
 
 
 def city_state_pollution_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "city_state_pollution_rank")
+    return _report(spark, folder, R.city_state_pollution_rank)
 
 
 def sort_report(spark: SparkSession, folder: str) -> DataFrame:
