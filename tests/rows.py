@@ -51,7 +51,7 @@ def reading(day: int, value, parameter="pm25", month=1) -> dict:
 def measurement_pages(spark: SparkSession, pages: list[tuple], frm="2024-01-01T00:00:00Z", to="2024-07-01T00:00:00Z"):
     """``pages``: (location_id, sensor_id, run_id, page, results)."""
     rows = [
-        (loc, sensor, run, frm, to, 1000, page, T0 + timedelta(seconds=page), results)
+        (loc, sensor, run, frm, to, 1000, page, T0 + timedelta(days=run - 20240701, seconds=page), results)
         for loc, sensor, run, page, results in pages
     ]
     return spark.createDataFrame(rows, S.MEASUREMENT_PAGES)
