@@ -114,7 +114,8 @@ def gold_staging(
         # An empty source commits nothing (the store skips empty batches), so the gold
         # table stays as it was.
         staged = source.select(*target.columns).sortWithinPartitions(*ordering[spec.name])
-        load_by_method(gold, staged, target, chosen)
+        same_key = tuple(source_spec.primary_key) == tuple(target.primary_key)
+        load_by_method(gold, staged, target, chosen, keys_validated=same_key)
         out.append((spec.name, gold.row_count(spec.name)))
     return _counts_frame(
         gold.spark, out, [("table_name", T.StringType()), ("row_count", T.LongType())]

@@ -189,7 +189,12 @@ class TableStore:
         return TableSpec(table, spec.schema, spec.primary_key)
 
     def append(
-        self, df: DataFrame, spec: TableSpec, table: str | None = None, check_stored: bool = True
+        self,
+        df: DataFrame,
+        spec: TableSpec,
+        table: str | None = None,
+        check_stored: bool = True,
+        check_keys: bool = True,
     ) -> LoadResult:
         """Add rows; create the table if absent; reject keys that are NULL, repeated or stored.
 
@@ -201,7 +206,8 @@ class TableStore:
         segment, staged, rows = self._stage(name, df, target)
         if rows == 0:
             return LoadResult(name, "insert", None, 0, skipped=True)
-        self._check_keys(staged, target, name)
+        if check_keys:
+            self._check_keys(staged, target, name)
         head = self.head_commit(name)
         old_segments = [] if head is None else list(head["segments"])
         if old_segments and target.primary_key and check_stored:
@@ -214,18 +220,23 @@ class TableStore:
         version = self._commit(name, target, old_segments + [segment], "append", total)
         return LoadResult(name, "insert", version, rows)
 
-    def overwrite(self, df: DataFrame, spec: TableSpec, table: str | None = None) -> LoadResult:
+    def overwrite(
+        self, df: DataFrame, spec: TableSpec, table: str | None = None, check_keys: bool = True
+    ) -> LoadResult:
         """Replace the contents; an empty batch skips the load and keeps the table."""
         name = table or spec.name
         target = TableSpec(name, spec.schema, spec.primary_key)
         segment, staged, rows = self._stage(name, df, target)
         if rows == 0:
             return LoadResult(name, "overwrite", None, 0, skipped=True)
-        self._check_keys(staged, target, name)
+        if check_keys:
+            self._check_keys(staged, target, name)
         version = self._commit(name, target, [segment], "overwrite", rows)
         return LoadResult(name, "overwrite", version, rows)
 
-    def upsert(self, df: DataFrame, spec: TableSpec, table: str | None = None) -> LoadResult:
+    def upsert(
+        self, df: DataFrame, spec: TableSpec, table: str | None = None, check_keys: bool = True
+    ) -> LoadResult:
         """Insert new keys and replace every non-key column of matching keys; delete nothing."""
         name = table or spec.name
         target = self._target_spec(name, spec)
@@ -235,7 +246,8 @@ class TableStore:
         segment, staged, rows = self._stage(name, df, target)
         if rows == 0:
             return LoadResult(name, "upsert", None, 0, skipped=True)
-        self._check_keys(staged, target, name)
+        if check_keys:
+            self._check_keys(staged, target, name)
         head = self.head_commit(name)
         if head is None or not head["segments"]:
             version = self._commit(name, target, [segment], "upsert", rows)
@@ -324,14 +336,18 @@ def load_by_method(
     *,
     table: str | None = None,
     case_insensitive: bool = False,
+    keys_validated: bool = False,
 ) -> LoadResult:
     """Load by method: 'insert' appends, 'upsert' (default) merges, 'overwrite' replaces.
 
-    An empty batch skips the load with every method.
+    An empty batch skips the load with every method. ``keys_validated`` skips the
+    batch's own key check when its rows come from a committed table with the same key;
+    an insert still checks for keys already stored.
     """
     chosen = check_method(method, case_insensitive)
+    check = not keys_validated
     if chosen == "insert":
-        return store.append(df, spec, table)
+        return store.append(df, spec, table, check_keys=check)
     if chosen == "upsert":
-        return store.upsert(df, spec, table)
-    return store.overwrite(df, spec, table)
+        return store.upsert(df, spec, table, check_keys=check)
+    return store.overwrite(df, spec, table, check_keys=check)
