@@ -21,8 +21,9 @@ from smogwatch.session import ensure_checkpoint_dir
 
 
 def _range_partitions(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(value))
+    """Ranges to split the keys into: the shuffle partitions, at most the cluster's cores."""
+    value = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(value, df.sparkSession.sparkContext.defaultParallelism))
 
 
 def global_rank(
