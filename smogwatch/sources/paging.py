@@ -44,7 +44,10 @@ def valid_pages(pages: DataFrame, request: Sequence[str]) -> DataFrame:
 
 def location_records(location_pages: DataFrame, country_id: int) -> DataFrame:
     """Valid pages of one country's listing requests, one row per record with its position."""
-    pages = location_pages.where(F.col("country_id") == F.lit(country_id))
+    # One exchange on the listing range serves both copy removal and the per-request frontier.
+    pages = location_pages.where(F.col("country_id") == F.lit(country_id)).repartition(
+        "country_id", "id_from", "id_to"
+    )
     pages = valid_pages(distinct_pages(pages, S.LOCATION_PAGE_IDENTITY), S.LOCATION_REQUEST)
     return pages.select(
         *S.LOCATION_REQUEST,
