@@ -97,9 +97,11 @@ def paging_frontier(measurement_pages: DataFrame) -> DataFrame:
 
     Works on page numbers only: one aggregate per request, with no results payload.
     """
-    pages = measurement_pages.select(
-        *S.MEASUREMENT_REQUEST, "page", is_empty_page(F.col("results")).alias("empty")
-    ).dropDuplicates([*S.MEASUREMENT_REQUEST, "page", "empty"])
+    pages = (
+        measurement_pages.select(*S.MEASUREMENT_REQUEST, "page", is_empty_page(F.col("results")).alias("empty"))
+        .repartition("sensor_id")
+        .dropDuplicates([*S.MEASUREMENT_REQUEST, "page", "empty"])
+    )
     per_request = pages.groupBy(*S.MEASUREMENT_REQUEST).agg(
         F.min(F.when(F.col("empty"), F.col("page"))).alias("empty_page"),
         F.array_sort(F.collect_set(F.when(F.col("page") > 0, F.col("page")))).alias("_pages"),
