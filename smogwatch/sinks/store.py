@@ -316,6 +316,19 @@ class TableStore:
         version = self._commit(name, target, new_segments, "replace", total)
         return LoadResult(name, "replace", version, rows)
 
+    def compact(self, table: str, partitions: int | None = None) -> LoadResult:
+        """Rewrite the current version as one segment (``partitions`` files, or as read).
+
+        Readers keep seeing the same rows; earlier segments stay on disk untouched.
+        """
+        spec = self.spec(table)
+        current = self.read(table)
+        if partitions:
+            current = current.repartition(partitions)
+        segment, _, rows = self._stage(table, current, spec)
+        version = self._commit(table, spec, [segment], "compact", rows)
+        return LoadResult(table, "compact", version, rows)
+
     def load(self, df: DataFrame, spec: TableSpec, method: str | None = "upsert", table: str | None = None) -> LoadResult:
         return load_by_method(self, df, spec, method, table=table)
 

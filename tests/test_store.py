@@ -117,3 +117,13 @@ def test_a_new_store_on_the_same_folder_sees_committed_versions(spark, warehouse
     again = TableStore(spark, warehouse)
     assert again.spec("places").primary_key == ("location_id",)
     assert content(again) == [(1, "a", "x")]
+
+
+def test_compact_keeps_rows_in_one_segment(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    for i in range(3):
+        store.append(frame(spark, [(i, f"n{i}", None)]), SPEC)
+    assert len(store.head_commit("places")["segments"]) == 3
+    result = store.compact("places", partitions=1)
+    assert result.rows_written == 3 and len(store.head_commit("places")["segments"]) == 1
+    assert content(store) == [(0, "n0", None), (1, "n1", None), (2, "n2", None)]
