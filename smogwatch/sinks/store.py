@@ -15,7 +15,9 @@ An empty batch commits nothing, whatever the method.
 - append: batch keys must be new; the version is the old segments plus the batch.
 - overwrite: the version is the batch alone.
 - upsert: segments that hold a batch key are rewritten without those keys and
-  joined by the batch; untouched segments are kept as they are.
+  joined by the batch; untouched segments are kept as they are. Each commit records
+  the min and max of every key column per segment, so only segments whose ranges
+  overlap the batch are scanned for its keys.
 
 One writer per table is assumed.
 """
@@ -48,8 +50,12 @@ COMMIT = T.StructType(
         T.StructField("operation", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        # JSON object: segment -> {"min": [...], "max": [...]} over the primary-key columns.
+        T.StructField("key_ranges", T.StringType()),
     ]
 )
+# Key column types whose ranges are kept (compared as numbers or as text).
+RANGED_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.StringType)
 
 
 class LoadMethodError(ValueError):
@@ -81,6 +87,8 @@ class TableStore:
         self.root = root.rstrip("/")
         # Head commit per table, kept current by this store's own commits (one writer).
         self._heads: dict[str, object] = {}
+        # Key ranges of staged segments, until their commit records them.
+        self._pending_ranges: dict[tuple[str, str], dict | None] = {}
 
     # -- addressing -------------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -143,11 +151,65 @@ class TableStore:
         segment = self._new_segment(table)
         align(df, spec).write.mode("errorifexists").parquet(f"{self.path(table)}/{segment}")
         staged = self._read_segments(table, [segment], spec.schema)
-        return segment, staged, staged.count()
+        rows, ranges = self._count_and_ranges(staged, spec)
+        self._pending_ranges[(table, segment)] = ranges
+        return segment, staged, rows
+
+    def _ranged_keys(self, spec: TableSpec) -> list[str]:
+        return [k for k in spec.primary_key if isinstance(spec.schema[k].dataType, RANGED_TYPES)]
+
+    def _count_and_ranges(self, df: DataFrame, spec: TableSpec):
+        """Row count and the (min, max) of each ranged key column, in one job."""
+        keys = self._ranged_keys(spec)
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        aggs += [F.min(k).alias(f"_min{i}") for i, k in enumerate(keys)]
+        aggs += [F.max(k).alias(f"_max{i}") for i, k in enumerate(keys)]
+        row = df.agg(*aggs).first()
+        ranges = None
+        if keys and row["_rows"]:
+            ranges = {"min": [row[f"_min{i}"] for i in range(len(keys))],
+                      "max": [row[f"_max{i}"] for i in range(len(keys))]}
+        return int(row["_rows"]), ranges
+
+    def _key_ranges(self, head) -> dict:
+        if head is None or not head["key_ranges"]:
+            return {}
+        return json.loads(head["key_ranges"])
+
+    def _overlapping(self, table: str, segments: list[str], batch, spec: TableSpec, columns: list[str]) -> list[str]:
+        """Segments whose key ranges may hold a batch key on ``columns`` (unknown ranges count)."""
+        keys = self._ranged_keys(spec)
+        idx = [keys.index(c) for c in columns if c in keys]
+        if batch is None or not idx:
+            return segments
+        known = self._key_ranges(self.head_commit(table))
+        out = []
+        for seg in segments:
+            r = known.get(seg)
+            bounds = None if r is None else [(r["min"][i], r["max"][i], batch["min"][i], batch["max"][i]) for i in idx]
+            if bounds is None or any(None in b for b in bounds) or all(
+                lo <= bhi and blo <= hi for lo, hi, blo, bhi in bounds
+            ):
+                out.append(seg)
+        return out
+
+    def _write_segment(self, table: str, df: DataFrame, spec: TableSpec) -> str:
+        """Write rows as a new segment and note its key ranges for the next commit."""
+        segment = self._new_segment(table)
+        df.write.mode("errorifexists").parquet(f"{self.path(table)}/{segment}")
+        _, ranges = self._count_and_ranges(self._read_segments(table, [segment], spec.schema), spec)
+        self._pending_ranges[(table, segment)] = ranges
+        return segment
 
     def _commit(self, table: str, spec: TableSpec, segments: list[str], operation: str, rows: int) -> int:
         head = self.head_commit(table)
         version = 1 if head is None else int(head["version"]) + 1
+        known = self._key_ranges(head)
+        ranges = {}
+        for seg in segments:
+            r = self._pending_ranges.pop((table, seg), known.get(seg))
+            if r is not None:
+                ranges[seg] = r
         entry = (
             version,
             segments,
@@ -156,6 +218,7 @@ class TableStore:
             operation,
             int(rows),
             datetime.now(timezone.utc),
+            json.dumps(ranges),
         )
         self.spark.createDataFrame([entry], COMMIT).coalesce(1).write.mode("append").parquet(
             self._commits(table)
@@ -254,25 +317,27 @@ class TableStore:
             return LoadResult(name, "upsert", version, rows)
         old_segments = list(head["segments"])
         batch_keys = small_side(staged.select(*keys))
-        current = self.read(name)
+        batch_range = self._pending_ranges.get((name, segment))
+        candidates = self._overlapping(name, old_segments, batch_range, target, keys)
         segment_of = F.regexp_extract(F.input_file_name(), r"/(seg-[^/]+)/[^/]*$", 1)
-        touched = {
-            r[0]
-            for r in current.select(*keys, segment_of.alias("_segment"))
-            .join(batch_keys, keys, "left_semi")
-            .select("_segment")
-            .distinct()
-            .collect()
-        }
+        touched = set()
+        if candidates:
+            touched = {
+                r[0]
+                for r in self._read_segments(name, candidates, target.schema)
+                .select(*keys, segment_of.alias("_segment"))
+                .join(batch_keys, keys, "left_semi")
+                .select("_segment")
+                .distinct()
+                .collect()
+            }
         kept = [s for s in old_segments if s not in touched]
         new_segments = kept + [segment]
         if touched:
-            rewritten = self._new_segment(name)
             survivors = self._read_segments(name, sorted(touched), target.schema).join(
                 batch_keys, keys, "left_anti"
             )
-            survivors.write.mode("errorifexists").parquet(f"{self.path(name)}/{rewritten}")
-            new_segments.append(rewritten)
+            new_segments.append(self._write_segment(name, survivors, target))
         total = self._read_segments(name, new_segments, target.schema).count()
         version = self._commit(name, target, new_segments, "upsert", total)
         return LoadResult(name, "upsert", version, rows)
@@ -294,10 +359,19 @@ class TableStore:
         chosen = small_side(groups.select(*group).distinct())
         segment_of = F.regexp_extract(F.input_file_name(), r"/(seg-[^/]+)/[^/]*$", 1)
         touched = set()
-        if old_segments:
+        group_range = None
+        ranged = self._ranged_keys(target)
+        if all(g in ranged for g in group):
+            bounds = chosen.agg(*[F.min(g) for g in group], *[F.max(g) for g in group]).first()
+            if bounds is not None and bounds[0] is not None:
+                lo = {g: bounds[i] for i, g in enumerate(group)}
+                hi = {g: bounds[len(group) + i] for i, g in enumerate(group)}
+                group_range = {"min": [lo.get(k) for k in ranged], "max": [hi.get(k) for k in ranged]}
+        candidates = self._overlapping(name, old_segments, group_range, target, list(group))
+        if candidates:
             touched = {
                 r[0]
-                for r in self.read(name)
+                for r in self._read_segments(name, candidates, target.schema)
                 .select(*group, segment_of.alias("_segment"))
                 .join(chosen, group, "left_semi")
                 .select("_segment")
@@ -308,10 +382,8 @@ class TableStore:
             return LoadResult(name, "replace", None, 0, skipped=True)
         new_segments = [s for s in old_segments if s not in touched] + ([segment] if rows else [])
         if touched:
-            rewritten = self._new_segment(name)
             survivors = self._read_segments(name, sorted(touched), target.schema).join(chosen, group, "left_anti")
-            survivors.write.mode("errorifexists").parquet(f"{self.path(name)}/{rewritten}")
-            new_segments.append(rewritten)
+            new_segments.append(self._write_segment(name, survivors, target))
         total = self._read_segments(name, new_segments, target.schema).count()
         version = self._commit(name, target, new_segments, "replace", total)
         return LoadResult(name, "replace", version, rows)

@@ -127,3 +127,16 @@ def test_compact_keeps_rows_in_one_segment(spark, warehouse):
     result = store.compact("places", partitions=1)
     assert result.rows_written == 3 and len(store.head_commit("places")["segments"]) == 1
     assert content(store) == [(0, "n0", None), (1, "n1", None), (2, "n2", None)]
+
+
+def test_upsert_scans_only_segments_whose_key_ranges_overlap(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    store.append(frame(spark, [(1, "a", None), (2, "b", None)]), SPEC)
+    store.append(frame(spark, [(10, "j", None), (11, "k", None)]), SPEC)
+    first, second = store.head_commit("places")["segments"]
+    batch = frame(spark, [(11, "k2", "z")])
+    batch_range = {"min": [11], "max": [11]}
+    assert store._overlapping("places", [first, second], batch_range, SPEC, ["location_id"]) == [second]
+    store.upsert(batch, SPEC)
+    assert first in store.head_commit("places")["segments"]
+    assert content(store) == [(1, "a", None), (2, "b", None), (10, "j", None), (11, "k2", "z")]
