@@ -73,13 +73,20 @@ def measurement_records(measurement_pages: DataFrame, partitioned: bool = True)
     """
     pages = measurement_pages.repartition("sensor_id") if partitioned else measurement_pages
     pages = valid_pages(distinct_pages(pages, S.MEASUREMENT_PAGE_IDENTITY), S.MEASUREMENT_REQUEST)
+    # The requested range is parsed once per page, below the explode of its readings.
+    pages = pages.withColumn("_range_start", utc_instant(F.col("datetime_from"))).withColumn(
+        "_range_end", utc_instant(F.col("datetime_to"))
+    )
     records = pages.select(
         "location_id", "sensor_id", "run_id", "datetime_from", "datetime_to", "page",
+        "_range_start", "_range_end",
         F.posexplode("results").alias("_pos", "record"),
     ).withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
     start = utc_instant(F.col("record.period.datetimeFrom.utc"))
-    inside = (start >= utc_instant(F.col("datetime_from"))) & (start < utc_instant(F.col("datetime_to")))
-    return records.where(F.col("record.period.datetimeFrom.utc").isNotNull() & inside)
+    inside = (start >= F.col("_range_start")) & (start < F.col("_range_end"))
+    return records.where(F.col("record.period.datetimeFrom.utc").isNotNull() & inside).drop(
+        "_range_start", "_range_end"
+    )
 
 
 def scan_measurement_pages(measurement_pages: DataFrame) -> DataFrame:
