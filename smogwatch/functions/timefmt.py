@@ -35,8 +35,10 @@ def iso_text(moment: datetime) -> str:
 
 def utc_instant(text: Column) -> Column:
     """ISO text with a zone suffix as a timestamp; text without one is read as UTC."""
-    zoned = F.regexp_like(text, F.lit(r"(Z|[+-]\d{2}(:?\d{2})?)$"))
-    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).cast("timestamp")
+    # The common 'Z' suffix is checked first; the pattern only runs for other texts.
+    offset = r"\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*[+-]\d{2}(:?\d{2})?$"
+    zoned = text.endswith("Z") | F.regexp_like(text, F.lit(offset))
+    return F.when(zoned, text.cast("timestamp")).otherwise(ntz_to_instant(text.cast("timestamp_ntz")))
 
 
 def run_time_of(run_id: Column) -> Column:

@@ -122,3 +122,18 @@ def test_aqi_bands(spark, mean, label, order):
 )
 def test_subtract_months_clamps_to_month_end(moment, months, expected):
     assert subtract_months(moment, months) == expected
+
+
+@pytest.mark.parametrize(
+    "text", ["2024-01-01", "2024-01-01T00:00:00Z", "2024-01-01T05:00:00+05:00", "2024-01-01T00:00:00",
+             "2023-12-31T19:00:00-05:00"],
+)
+def test_utc_instant_ignores_the_session_time_zone(spark, text):
+    from smogwatch.functions import utc_instant
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        (got,) = one(spark, "t string", [(text,)], F.unix_timestamp(utc_instant(F.col("t"))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == int(datetime(2024, 1, 1, tzinfo=timezone.utc).timestamp())
