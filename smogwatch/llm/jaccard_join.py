@@ -8,8 +8,8 @@ Two documents link when ``100 * shared >= 75 * all`` of their distinct five-word
 3. *Prefixes.* Documents that link share a shingle within their first ``n - need + 1``. The
    costlier those are, by their counts, the longer the prefix, and the more shared shingles
    a pair needs.
-4. *Stars.* Each class is first compared with one partner, the least class it shares most
-   prefix shingles with. The links found join large groups without comparing all their pairs.
+4. *Stars.* Each class is compared with one partner that it shares many prefix shingles with,
+   again while that finds links. They join large groups without comparing all their pairs.
 5. *Pairs.* Remaining pairs, between different groups, that share enough of their prefixes are
    compared too. Every comparison is of whole sets.
 
@@ -34,6 +34,9 @@ SHINGLE = 5
 COUNTED = 1 << 22  # shingles that are counted together while reading
 FREQUENT_SHARE = 1 << 20  # a shingle is frequent above this fraction of all: so many at most
 FREQUENT_LEAST = 8
+LIKELY = 20  # a star partner shares at least this fraction of a set within the prefixes
+FRUITFUL = 20  # stars go on while at least this fraction of their pairs link
+FEW_PAIRS = 0.5  # open pairs for each posting that are compared without further stars
 COST_STEP = 8.0  # each factor of this in a prefix's mean count lengthens it by one
 
 
@@ -179,31 +182,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = checkpointed(
         postings.withColumns({"_first": F.min("class").over(by_shingle), "_last": F.max("class").over(by_shingle)})
         .where("_first <> _last")
-        .drop("_last")
+        .drop("_first", "_last")
         .distinct()
     )
-    # The partner of most shared prefix shingles, one for each class.
-    stars = (
-        shared.where("class <> _first")
-        .groupBy("class", "_first")
-        .agg(F.count("*").alias("_shared"))
-        .groupBy("class")
-        .agg(F.max_by("_first", F.struct("_shared", "_first")).alias("b"), F.max("_shared").alias("_shared"))
-        .where("_shared > 1")
-        .select(F.col("class").alias("a"), "b")
-    )
     owners = filled.groupBy("class").agg(F.min("doc_id").alias("_id"))
-    links = _linked(texts, owners, checkpointed(stars))
-    groups = connected_components(links)
-    grouped = (
-        shared.join(groups.withColumnRenamed("node", "class"), "class", "left")
-        .withColumn("group", F.coalesce("component", "class"))
-        .drop("component", "_first")
-        .withColumns({"_first": F.min("group").over(by_shingle), "_last": F.max("group").over(by_shingle)})
-        .where("_first <> _last")
-        .drop("_first", "_last")
-    )
-    grouped = checkpointed(grouped)
+    links, sets, open_postings = _joined_by_stars(texts, owners, shared)
+    grouped = open_postings.select("shingle", "class", "n", "least", "group")
     x, y = (grouped.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "n", "least", "group")]) for s in "xy")
     both = F.col("n_x") + F.col("n_y")
     rest = lambda s: F.col(f"n_{s}") - (F.col(f"n_{s}") - F.ceil(F.col(f"n_{s}") * PERCENT / 100) + F.col(f"least_{s}"))
@@ -218,7 +202,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .where((F.col("_shared") >= F.least("least_x", "least_y")) & (F.col("_shared") >= enough))
         .select(F.col("class_x").alias("a"), F.col("class_y").alias("b"))
     )
-    more = _linked(texts, owners, checkpointed(pairs))
+    pairs = checkpointed(pairs)
+    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(sets, "class", "left_anti")
+    sets = sets.union(_sets(texts, owners.join(wanted, "class").select("_id", "class")))
+    more = checkpointed(_verify(pairs, sets))
     components = connected_components(links.union(more)).withColumnRenamed("node", "class")
     classes = owners.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = classes.groupBy("component").agg(F.min("_id").alias("component_id"))
@@ -228,11 +215,71 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def _linked(texts: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of classes that link, by their whole sets."""
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    sets = checkpointed(_sets(texts, owners.join(wanted, "class").select("_id", "class")))
-    return checkpointed(_verify(pairs, sets))
+def _open_between(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The postings of shingles that classes of different groups share, with ``group``."""
+    by_shingle = Window.partitionBy("shingle")
+    if groups is None:
+        return shared.withColumn("group", F.col("class"))
+    named = shared.drop("group").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    return checkpointed(
+        named.withColumn("group", F.coalesce("component", "class"))
+        .drop("component")
+        .withColumns({"_first": F.min("group").over(by_shingle), "_last": F.max("group").over(by_shingle)})
+        .where("_first <> _last")
+        .drop("_first", "_last")
+    )
+
+
+def _open_pairs(postings: DataFrame) -> int:
+    """How often two classes of different groups meet at a shingle."""
+    each = postings.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    met = each.groupBy("shingle").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n"))
+    return int(met.agg(F.sum("n")).first()[0] or 0)
+
+
+def _star_pairs(postings: DataFrame, turn: int) -> DataFrame:
+    """For each class one partner of another group: of the shingles' leaders, the one met most often.
+
+    A shingle's leader is one of its classes, another in each turn. Partners met too seldom
+    to be likely links are left to the full comparison.
+    """
+    leader = F.struct(F.xxhash64("class", F.lit(turn)).alias("h"), "class", "group", "n")
+    leaders = postings.groupBy("shingle").agg(F.min(leader).alias("l"))
+    met = (
+        postings.join(leaders, "shingle")
+        .where(F.col("group") != F.col("l.group"))
+        .where(100 * F.least("n", "l.n") >= PERCENT * F.greatest("n", "l.n"))
+        .groupBy("class", "n", F.col("l.class").alias("b"))
+        .agg(F.count("*").alias("_met"))
+        .where(F.col("_met") * LIKELY >= F.col("n"))
+    )
+    return met.groupBy(F.col("class").alias("a")).agg(F.max_by("b", F.struct("_met", "b")).alias("b"))
+
+
+def _joined_by_stars(texts: DataFrame, owners: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links found by stars, the sets read for them, and the postings still open between groups.
+
+    Stars go on while they find many links and many pairs are open, so a large group whose members are
+    only partly alike comes together in a few turns, each over what the one before left open.
+    """
+    links, sets, postings, turn = None, None, _open_between(shared, None), 0
+    while True:
+        pairs = checkpointed(_star_pairs(postings, turn))
+        missing = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+        if sets is not None:
+            missing = missing.join(sets, "class", "left_anti")
+        missing = checkpointed(missing)
+        if sets is None or not missing.isEmpty():
+            read = checkpointed(_sets(texts, owners.join(missing, "class").select("_id", "class")))
+            sets = read if sets is None else sets.union(read)
+        found = checkpointed(_verify(pairs, sets))
+        links = found if links is None else links.union(found)
+        count = found.count()
+        if turn == 0 or count:
+            postings = _open_between(postings, connected_components(links))
+        turn += 1
+        if count * FRUITFUL < pairs.count() or _open_pairs(postings) <= FEW_PAIRS * shared.count():
+            return links, sets, postings
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
