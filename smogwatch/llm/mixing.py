@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogwatch.llm.frames import checkpointed
+
 
 SLOTS = 256
 CLASSES_PER_OCTAVE = 8
@@ -74,7 +76,10 @@ def _sampled(
             "_slot": F.pmod(F.xxhash64("_id", "size", F.lit(seed)), F.lit(SLOTS)).cast("int"),
         }
     )
-    cells = sized.groupBy("source", "_class", "_slot").agg(F.count("*").alias("_n"), F.sum("size").alias("_words"))
+    # Written once: three sums below read it, and texts are counted only here and for the result.
+    cells = checkpointed(
+        sized.groupBy("source", "_class", "_slot").agg(F.count("*").alias("_n"), F.sum("size").alias("_words"))
+    )
     classes = cells.groupBy("source", "_class").agg(F.sum("_n").alias("_n"), F.sum("_words").alias("_words"))
     by_name = Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())
     sources = (

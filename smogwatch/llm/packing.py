@@ -9,8 +9,9 @@ monotone queue follows, so the work is linear in the number of places to cut.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SENTENCE_CUT = 4
-FREE_CUT = 16
-FREE_EVERY = 64  # without a sentence end for so many tokens, cuts elsewhere are allowed
+FREE_CUT = 8
+FREE_EVERY = 24  # without a sentence end for so many tokens, cuts elsewhere are allowed
 BLOCK = 1 << 18  # tokens that are cut at a time
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -47,10 +48,11 @@ def cut_places(sentence_end: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarr
     return places, cost
 
 
-def best_cuts(places: list[int], cost: list[int], window: int) -> list[int]:
+def best_cuts(places: list[int], cost: list[int], window: int, tail: Callable[[int], int] | None = None) -> list[int]:
     """Cuts, from the first place to the last, with least padding and cut costs in total.
 
-    Neighbouring places are at most ``window`` apart.
+    Neighbouring places are at most ``window`` apart. ``tail`` gives what the last sequence costs
+    by its length, where that is not its padding.
     """
     came = [0] * len(places)
     # rank[i] = cost of the best cuts up to i, plus the position of i: comparable for any end.
@@ -65,6 +67,9 @@ def best_cuts(places: list[int], cost: list[int], window: int) -> list[int]:
         while queue and rank[queue[-1]] >= value:
             queue.pop()
         queue.append(j)
+    if tail:
+        ends = range(bisect_left(places, places[-1] - window), len(places) - 1)
+        came[-1] = min(ends, key=lambda i: rank[i] - places[i] + tail(places[-1] - places[i]))
     cuts = [len(places) - 1]
     while cuts[-1]:
         cuts.append(came[cuts[-1]])
@@ -78,7 +83,12 @@ def tail_lengths(length: int, window: int) -> list[int]:
     lengths where that costs less than padding it.
     """
     powers = [1 << b for b in range(length.bit_length() - 1, -1, -1) if length >> b & 1]
-    return powers if length < window and FREE_CUT * (len(powers) - 1) < window - length else [length]
+    return powers if FREE_CUT * (len(powers) - 1) < window - length else [length]
+
+
+def tail_cost(length: int, window: int) -> int:
+    """What ``tail_lengths`` pays in cuts or padding."""
+    return min(FREE_CUT * (length.bit_count() - 1), window - length)
 
 
 class Packer:
@@ -104,7 +114,8 @@ class Packer:
         stream = np.frombuffer(b"".join(self.parts), dtype="<u4")
         doc_ends = np.cumsum([total - done for _, done, total in self.docs])
         places, cost = cut_places(self.sentence_ends[stream], doc_ends)
-        cuts = best_cuts(places.tolist(), cost.tolist(), self.window)
+        tail = (lambda length: tail_cost(length, self.window)) if last else None
+        cuts = best_cuts(places.tolist(), cost.tolist(), self.window, tail)
         if last:
             cuts[-1:] = (cuts[-2] + np.cumsum(tail_lengths(cuts[-1] - cuts[-2], self.window))).tolist()
         elif len(cuts) > 3:
