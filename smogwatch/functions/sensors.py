@@ -19,8 +19,17 @@ SENSOR_ENTRY = T.StructType(
 SENSOR_LIST = T.ArrayType(SENSOR_ENTRY)
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
 def _elements(raw_text: Column) -> Column:
-    return F.from_json(raw_text, "array<variant>")
+    """The elements of a JSON array; NULL if the whole text is anything else.
+
+    The text is read as the only element of an outer array, so words after its end make
+    that invalid instead of being passed over.
+    """
+    outer = F.from_json(F.concat(F.lit("["), raw_text, F.lit("]")), "array<variant>", STRICT)
+    return F.when(F.size(outer) == 1, F.try_variant_get(F.get(outer, F.lit(0)), "$", "array<variant>"))
 
 
 def _id_of(element: Column) -> Column:

@@ -18,6 +18,8 @@ from smogwatch.functions.numeric import COUNT, exact_decimal, ratio, round_2dp
 WHOLE = T.DecimalType(18, 0)
 SQUARES = T.DecimalType(38, 0)
 VARIANCE_NUMERATOR = T.DecimalType(27, 0)
+VARIANCE = T.DecimalType(38, 11)
+MANY = 1_000_000  # readings of a group above which its variance has six decimal places
 
 
 def hundredths(value_col: str = "value"):
@@ -54,7 +56,11 @@ def variance_of_hundredths():
     n = F.col("n").cast(COUNT)
     numerator = (n * F.col("cents_sq") - F.col("cents").cast(COUNT) * F.col("cents").cast(COUNT))
     denominator = n * (n - 1)
-    return F.when(F.col("n") >= 2, numerator.cast(VARIANCE_NUMERATOR) / denominator.cast(COUNT))
+    exact = numerator.cast(VARIANCE_NUMERATOR) / denominator.cast(COUNT)
+    # Larger groups need all digits for the sums; six decimal places are left for the quotient.
+    wide = T.DecimalType(38, 0)
+    of_many = numerator.cast(wide) / denominator.cast(wide)
+    return F.when(F.col("n") < 2, None).when(F.col("n") <= MANY, exact).otherwise(of_many.cast(VARIANCE))
 
 
 def exact_reading_stats(readings: DataFrame, group: Sequence[str]) -> DataFrame:

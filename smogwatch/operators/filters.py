@@ -33,10 +33,11 @@ def filter_trailing_months(
     In front of it sits a plain text comparison with the date one day before the
     cutoff: zero-padded ISO-8601 text of any instant at or after the cutoff sorts at or
     after that date whatever its UTC offset, so the comparison drops nothing the exact
-    test keeps, and it is pushed to the scan, where row-group statistics skip old data.
+    test keeps (text that begins with a blank or a sign sorts before "0" and is left to
+    the exact test). It is pushed to the scan, where row-group statistics skip old data.
     """
     cutoff = trailing_cutoff(as_of, months_back)
     earliest_text = (cutoff - timedelta(days=1)).strftime("%Y-%m-%d")
-    return df.where(F.col(column) >= F.lit(earliest_text)).where(
+    return df.where((F.col(column) >= F.lit(earliest_text)) | (F.col(column) < F.lit("0"))).where(
         utc_instant(F.col(column)) >= F.lit(cutoff)
     )

@@ -23,6 +23,5 @@ def broadcast_limit(df: DataFrame) -> int:
 def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else ``df`` as is."""
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    # Counting one row past the limit bounds the work of the check itself.
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    # A plain count moves one number per task; a limit would move the rows themselves to one task.
+    return F.broadcast(df) if df.count() <= limit else df

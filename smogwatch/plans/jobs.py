@@ -145,14 +145,17 @@ def materialize_query(
     target_schema: str | None = "public",
     method: str = SHIPPED_METHOD,
 ) -> LoadResult:
-    """Store a query result as ``target_schema.target_table_name``; insert appends."""
+    """Store a query result as ``target_schema.target_table_name``; insert appends.
+
+    Overwriting with an empty result leaves an empty table, never the rows of an earlier run.
+    """
     if not target_table_name:
         raise ValueError("materialize_query needs a target_table_name")
     table = f"{target_schema or 'public'}.{target_table_name}"
     spec = S.TableSpec(table, result.schema, ())
     chosen = method.lower()
     if chosen == "overwrite":
-        return store.overwrite(result, spec, table)
+        return store.overwrite(result, spec, table, empty_replaces=True)
     if chosen == "insert":
         return store.append(result, spec, table)
     raise ValueError(f"unknown materialization method {method!r}")
@@ -190,31 +193,35 @@ STEP_LOG = S.TableSpec(
         [
             T.StructField("run_name", T.StringType()),
             T.StructField("as_of", T.TimestampType()),
+            T.StructField("attempt", T.IntegerType()),
             T.StructField("step", T.StringType()),
             T.StructField("finished_at", T.TimestampType()),
         ]
     ),
-    ("run_name", "as_of", "step"),
+    ("run_name", "as_of", "attempt", "step"),
 )
 
 
-def _finished_steps(wh: Warehouse, run_name: str, as_of: datetime) -> set[str]:
+def _open_attempt(wh: Warehouse, run_name: str, as_of: datetime) -> tuple[int, set[str]]:
+    """The attempt to work on and its finished steps: the last one, or a new one if that was completed."""
     log = TableStore(wh.spark, f"{wh.root}/control")
     if not log.exists(STEP_LOG.name):
-        return set()
+        return 1, set()
     rows = (
         log.read(STEP_LOG.name)
         .where((F.col("run_name") == run_name) & (F.col("as_of") == F.lit(as_of)))
-        .select("step")
+        .select("attempt", "step")
         .collect()
     )
-    return {r[0] for r in rows}
+    last = max((r.attempt for r in rows), default=1)
+    done = {r.step for r in rows if r.attempt == last}
+    return (last + 1, set()) if STEPS[-1] in done else (last, done)
 
 
-def _mark_finished(wh: Warehouse, run_name: str, as_of: datetime, step: str) -> None:
+def _mark_finished(wh: Warehouse, run_name: str, as_of: datetime, attempt: int, step: str) -> None:
     log = TableStore(wh.spark, f"{wh.root}/control")
-    row = wh.spark.createDataFrame([(run_name, as_of, step, datetime.now(timezone.utc))], STEP_LOG.schema)
-    # A finished step is never run again for the same run name and as_of, so the key is new.
+    row = wh.spark.createDataFrame([(run_name, as_of, attempt, step, datetime.now(timezone.utc))], STEP_LOG.schema)
+    # A finished step is never run again in the same attempt, so the key is new.
     log.append(row, STEP_LOG, check_stored=False)
 
 
@@ -229,12 +236,13 @@ def full_refresh(
     """Bronze ingest, gold staging and reports with one ``as_of``; resumable.
 
     Steps run in order and a failure stops the run. Finished steps are logged under
-    ``run_name``, so running again after a stop resumes at the failed step; every step
-    replaces what it writes, so a second full run leaves the same tables.
+    ``run_name``, so running again after a stop resumes at the failed step. After a completed
+    run all steps run again and take in what has landed or been corrected since; every step
+    replaces what it writes, so over the same input they leave the same tables.
     Returns (layer, table_name, row_count) for every written table.
     """
     moment = as_utc(as_of)
-    done = _finished_steps(wh, run_name, moment)
+    attempt, done = _open_attempt(wh, run_name, moment)
     actions = {
         "bronze_locations": lambda: load_bronze_locations(landed, wh.bronze, country_id, method),
         "bronze_sensors": lambda: load_bronze_sensors(landed, wh.bronze, method),
@@ -246,7 +254,7 @@ def full_refresh(
         if step in done:
             continue
         actions[step]()
-        _mark_finished(wh, run_name, moment, step)
+        _mark_finished(wh, run_name, moment, attempt, step)
     rows = [("bronze", t.name, wh.bronze.row_count(t.name)) for t in S.BRONZE_TABLES]
     rows += [("gold", t.name, wh.gold.row_count(t.name)) for t in S.BRONZE_TABLES]
     rows += [("gold", name, wh.gold.row_count(name)) for name in REPORTS]

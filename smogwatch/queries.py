@@ -180,7 +180,9 @@ def stamp_updated_at_query(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     out = parts[0].unionByName(parts[1])
-    return out.where(F.col("_stamps") <= 1).drop("_stamps")
+    several = F.raise_error(F.concat(F.lit("several run times in "), F.col("report_name"))).cast("timestamp")
+    stamp = F.when(F.col("_stamps") > 1, several).otherwise(F.col("updated_at"))
+    return out.withColumn("updated_at", stamp).drop("_stamps")
 
 
 # -- bronze jobs ----------------------------------------------------------------------

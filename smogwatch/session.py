@@ -17,8 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder jobs write to: ``spark.checkpoint.dir`` as the session names it.
 
-    Where it is unset, a folder under the session's warehouse directory (shared storage
-    on a cluster) becomes the checkpoint folder, so ``DataFrame.checkpoint`` works.
+    Where it is unset, a session on one machine uses a folder under its warehouse directory; on a
+    cluster the setting is required.
     """
     value = spark.conf.get(CHECKPOINT_SETTING, None)
     if not value:
@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        # Off a single machine, the default warehouse folder may be one that executors do not share.
+        if not warehouse or not spark.sparkContext.master.startswith("local["):
             raise RuntimeError(
                 f"no shared folder: set {CHECKPOINT_SETTING} to a folder every executor can reach"
             )

@@ -268,7 +268,7 @@ class TableStore:
         target = self._target_spec(name, spec)
         segment, staged, rows = self._stage(name, df, target)
         if rows == 0:
-            return LoadResult(name, "insert", None, 0, skipped=True)
+            return self._skipped(name, target, "insert")
         if check_keys:
             self._check_keys(staged, target, name)
         head = self.head_commit(name)
@@ -283,15 +283,32 @@ class TableStore:
         version = self._commit(name, target, old_segments + [segment], "append", total)
         return LoadResult(name, "insert", version, rows)
 
+    def _skipped(self, name: str, target: TableSpec, method: str) -> LoadResult:
+        """An empty batch changes nothing, but a first one still creates the table."""
+        if not self.exists(name):
+            self._commit(name, target, [], "create", 0)
+        return LoadResult(name, method, None, 0, skipped=True)
+
     def overwrite(
-        self, df: DataFrame, spec: TableSpec, table: str | None = None, check_keys: bool = True
+        self,
+        df: DataFrame,
+        spec: TableSpec,
+        table: str | None = None,
+        check_keys: bool = True,
+        empty_replaces: bool = False,
     ) -> LoadResult:
-        """Replace the contents; an empty batch skips the load and keeps the table."""
+        """Replace the contents.
+
+        An empty batch skips the load and keeps the table, unless ``empty_replaces``: then it
+        leaves an empty table, as a result that has become empty must.
+        """
         name = table or spec.name
         target = TableSpec(name, spec.schema, spec.primary_key)
         segment, staged, rows = self._stage(name, df, target)
+        if rows == 0 and empty_replaces:
+            return LoadResult(name, "overwrite", self._commit(name, target, [], "overwrite", 0), 0)
         if rows == 0:
-            return LoadResult(name, "overwrite", None, 0, skipped=True)
+            return self._skipped(name, target, "overwrite")
         if check_keys:
             self._check_keys(staged, target, name)
         version = self._commit(name, target, [segment], "overwrite", rows)
@@ -308,7 +325,7 @@ class TableStore:
             raise ValueError(f"{name}: upsert needs a primary key")
         segment, staged, rows = self._stage(name, df, target)
         if rows == 0:
-            return LoadResult(name, "upsert", None, 0, skipped=True)
+            return self._skipped(name, target, "upsert")
         if check_keys:
             self._check_keys(staged, target, name)
         head = self.head_commit(name)

@@ -61,6 +61,9 @@ def call_with_retries(
     raise FetchError(f"request {request} page {page}: still rate-limited after {max_retries} retries")
 
 
+PAGES_HELD = 16  # pages of a request that are held before they are passed on
+
+
 def fetch_pages(
     requests: DataFrame,
     transport: Callable[[dict, int], Response],
@@ -73,7 +76,8 @@ def fetch_pages(
 ) -> DataFrame:
     """Landed pages of every request: key columns, page, fetched_at, status, body (JSON text).
 
-    Each request yields its pages up to and including the first empty one.
+    Each request yields its pages up to and including the first empty one. A request that has
+    no empty page among its first ``max_pages`` fails: such a listing never ends.
     """
     keys = list(key_columns)
     key_fields = [requests.schema[k] for k in keys]
@@ -89,8 +93,8 @@ def fetch_pages(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for request in batch.to_dict("records"):
+                rows = []
                 for page in range(1, max_pages + 1):
                     response = call_with_retries(transport, request, page, max_retries, default_wait)
                     fetched_at = datetime.now(timezone.utc)
@@ -98,7 +102,12 @@ def fetch_pages(
                                  "status": response.status, "body": response.body})
                     if results_count(response.body) == 0:
                         break
-            yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+                    if len(rows) >= PAGES_HELD:
+                        yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+                        rows = []
+                else:
+                    raise FetchError(f"request {request}: no empty page among the first {max_pages}")
+                yield pd.DataFrame(rows, columns=out_schema.fieldNames())
 
     return requests.repartition(partitions, *keys).mapInPandas(fetch, out_schema)
 

@@ -15,39 +15,42 @@ def lookups(spark, rows):
     return spark.createDataFrame(rows, S.GEOCODE_LOOKUPS)
 
 
-def address(city=None, town=None, state="Washington"):
-    return (city, town, None, None, None, state)
+def answer(state, **places):
+    """A geocoder's answer with only the given place fields."""
+    return tuple(places.get(k) for k in ("city", "town", "village", "municipality", "county")) + (state,)
 
 
-def test_geocoding_shares_one_lookup_and_keeps_rows_without_coordinates(spark):
-    pages = T.location_pages(
-        spark,
-        [(1, [T.location(3, lat=47.6062, lon=-122.3321), T.location(2, lat=47.6062, lon=-122.3321),
-              T.location(1, lat=None)]), (2, [])],
-    )
+def test_geocoding_asks_once_per_place_and_keeps_stations_without_one(spark):
+    quay, hill = (54.51234, 18.53001), (49.29, 19.95)
+    stations = [T.location(60, lat=None), T.location(58, lat=hill[0], lon=hill[1])]
+    stations += [T.location(i, lat=quay[0] + 1e-8 * i, lon=quay[1]) for i in (57, 44, 31)]
     geo = lookups(spark, [
-        (47.6062, -122.3321, LOOKED_UP, 200, address(city="Seattle")),
-        (47.6062, -122.3321, datetime(2024, 6, 2, tzinfo=timezone.utc), 500, None),  # a later failed call
+        (*quay, LOOKED_UP, 200, answer("Pomorze", town="Portowo")),
+        (*quay, LOOKED_UP + timedelta(days=9), 504, None),  # a failed call does not undo the answer
+        (*hill, LOOKED_UP, 429, None),
+        (*hill, LOOKED_UP + timedelta(minutes=1), 200, answer(None, village="Gorki")),
     ])
-    got = {r.location_id: (r.city, r.state) for r in B.build_locations(pages, geo).collect()}
-    assert got == {3: ("Seattle", "Washington"), 2: ("Seattle", "Washington"), 1: (None, None)}
+    pages = T.location_pages(spark, [(1, stations[:3]), (2, stations[3:]), (3, None)])
+    places = {r.location_id: (r.city, r.state) for r in B.build_locations(pages, geo).collect()}
+    port = ("Portowo", "Pomorze")
+    assert places == {60: (None, None), 58: ("Gorki", None), 57: port, 44: port, 31: port}
     (stats,) = G.geocode_stats(B.flat_locations(pages)).collect()
-    assert (stats.total_rows, stats.api_calls, stats.cache_hits) == (3, 1, 1)
+    assert (stats.total_rows, stats.api_calls, stats.cache_hits) == (5, 2, 2)
 
 
-def test_location_record_flattens_and_drops_coordinates(spark):
-    pages = T.location_pages(spark, [(1, [T.location(10, sensors='[{"id": 101, "name": "pm25", "x": 1}]')])])
+def test_a_station_becomes_one_flat_row(spark):
+    listed = '[{"name": "o3 upper", "id": 8801, "unit": "ppm"}, "spare"]'
+    pages = T.location_pages(spark, [(1, [T.location(75, sensors=listed)])])
     (row,) = B.build_locations(pages, lookups(spark, [])).collect()
-    assert row.location_id == 10 and row.country_code == "US" and row.is_mobile == "false"
-    assert json.loads(row.sensors) == [{"id": 101, "name": "pm25"}]
-    assert "latitude" not in row.asDict() and len(row) == 12
+    assert (row.location_id, row.country_code, row.is_mobile) == (75, "PL", "true")
+    assert row.sensors == '[{"id":8801,"name":"o3 upper"}]'
+    assert len(row) == 12 and "coordinates" not in row.asDict()
 
 
-def sensor_record(i, parameter="pm25"):
-    return {"id": i, "name": f"{parameter} sensor", "parameter": {"id": 2, "name": parameter, "units": "µg/m³",
-            "displayName": "PM2.5"}, "datetimeFirst": None, "datetimeLast": {"utc": "2024-06-30T00:00:00Z"},
-            "coverage": None, "latest": {"datetime": {"utc": "2024-06-30T00:00:00Z"}, "value": 3.0,
-                                         "coordinates": None}, "summary": None}
+def detail(i, label):
+    """A made-up sensor record that holds nothing but its names."""
+    named = dict.fromkeys(f.name for f in S.SENSOR_PAGES["results"].dataType.elementType)
+    return named | {"id": i, "name": label, "parameter": {"id": 5, "name": label, "units": None, "displayName": None}}
 
 
 def sensor_pages(spark, rows):
@@ -58,48 +61,46 @@ def sensor_pages(spark, rows):
     )
 
 
-def test_sensors_are_tagged_with_the_listing_location_and_latest_run_wins(spark):
-    listing = [{"id": 101, "name": "a"}, {"id": 102, "name": "b"}, {"id": 103, "name": "stale"}]
-    locs = B.build_locations(T.location_pages(spark, [(1, [T.location(99, sensors=json.dumps(listing))])]),
-                             lookups(spark, []))
+def test_the_latest_run_with_a_record_describes_a_listed_sensor(spark):
+    masts = {12: [6001, 6002], 15: [6003, 6004]}
+    stations = [T.location(k, sensors=json.dumps([{"id": i} for i in ids])) for k, ids in masts.items()]
+    locs = B.build_locations(T.location_pages(spark, [(1, stations)]), lookups(spark, []))
     pages = sensor_pages(spark, [
-        (101, 20240701, [sensor_record(101)]),
-        (101, 20240708, [dict(sensor_record(101), name="newer")]),
-        (102, 20240701, [sensor_record(102, "pm10")]),
-        (102, 20240708, []),  # a later run that found nothing does not replace the record
-        (103, 20240701, None),
-        (555, 20240701, [sensor_record(555)]),  # not listed by any location
+        (6001, 20240708, [detail(6001, "no2")]),
+        (6001, 20240701, [detail(6001, "no")]),
+        (6002, 20240701, [detail(6002, "so2")]),
+        (6002, 20240708, None),  # a later run that found nothing does not replace the record
+        (6003, 20240708, []),
+        (7777, 20240701, [detail(7777, "co")]),  # no station lists it
     ])
-    got = {r.sensor_id: (r.location_id, r.name, r.parameter_name) for r in B.build_sensors(locs, pages).collect()}
-    assert got == {101: (99, "newer", "pm25"), 102: (99, "pm10 sensor", "pm10")}
+    found = {(r.sensor_id, r.location_id, r.name) for r in B.build_sensors(locs, pages).collect()}
+    assert found == {(6001, 12, "no2"), (6002, 12, "so2")}
     assert B.build_sensors(locs.limit(0), pages).count() == 0
 
 
-def test_measurements_keep_pm25_of_listed_sensors_and_turn_nan_into_null(spark):
-    locs = B.build_locations(
-        T.location_pages(spark, [(1, [T.location(7, sensors='[{"id": 123, "name": "pm25"}]')])]), lookups(spark, [])
-    )
+def test_only_pm25_of_the_listing_station_is_kept(spark):
+    station = T.location(31, sensors='[{"id": 4040}, {"id": 4041}]')
+    locs = B.build_locations(T.location_pages(spark, [(1, [station])]), lookups(spark, []))
     pages = T.measurement_pages(spark, [
-        (7, 123, 20240701, 1, [T.reading(0, 12.5), T.reading(0, 20.0, parameter="pm10"), T.reading(1, float("nan"))]),
-        (7, 123, 20240701, 2, []),
-        (7, 124, 20240701, 1, [T.reading(0, 9.0)]),  # a sensor the location does not list
+        (31, 4041, 20240701, 1, [T.reading(3, float("nan")), T.reading(4, 0.75), T.reading(4, 61.0, parameter="PM25")]),
+        (31, 4040, 20240701, 1, [T.reading(9, 33.25)]),
+        (31, 4999, 20240701, 1, [T.reading(9, 1.5)]),  # not on the station's list
+        (30, 4040, 20240701, 1, [T.reading(11, 2.5)]),  # tagged with another station
     ])
-    rows = B.build_measurements(pages, locs).orderBy("period_datetime_from").collect()
-    assert [(r.sensor_id, r.location_id, r.value, r.summary_min) for r in rows] == [
-        (123, 7, 12.5, None), (123, 7, None, None)
-    ]
-    assert len(rows[0]) == 17
+    rows = B.build_measurements(pages, locs)
+    assert {(r.sensor_id, r.location_id, r.value) for r in rows.collect()} == {(4041, 31, None), (4041, 31, 0.75), (4040, 31, 33.25)}
+    assert len(rows.columns) == 17
 
 
 def test_the_greatest_run_wins_per_day(spark):
     locs = B.build_locations(
-        T.location_pages(spark, [(1, [T.location(7, sensors='[{"id": 123, "name": "pm25"}]')])]), lookups(spark, [])
+        T.location_pages(spark, [(1, [T.location(86, sensors='[{"id": 5150}]')])]), lookups(spark, [])
     )
     pages = T.measurement_pages(spark, [
-        (7, 123, 20240701, 1, [T.reading(0, 1.0), T.reading(1, 2.0)]),
-        (7, 123, 20240701, 2, []),
-        (7, 123, 20240708, 1, [T.reading(1, 5.0)]),
-        (7, 123, 20240708, 2, []),
+        (86, 5150, 20240701, 1, [T.reading(0, 1.0), T.reading(1, 2.0)]),
+        (86, 5150, 20240701, 2, []),
+        (86, 5150, 20240708, 1, [T.reading(1, 5.0)]),
+        (86, 5150, 20240708, 2, []),
     ])
     assert sorted(r.value for r in B.build_measurements(pages, locs).collect()) == [1.0, 5.0]
     assert sorted(r.value for r in B.build_measurements(pages, locs, run_id=20240701).collect()) == [1.0, 2.0]

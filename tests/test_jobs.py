@@ -12,33 +12,45 @@ def landed(spark, data_root):
     return Landed.read(spark, str(data_root / "sf0.001"))
 
 
-def test_full_refresh_resumes_after_a_stop(spark, landed, warehouse):
-    wh = J.Warehouse(spark, warehouse)
-    with pytest.raises(LoadMethodError):
-        J.full_refresh(landed, wh, AS_OF, run_name="r1", method="merge")
-    assert not wh.bronze.exists("locations")
-    J.load_bronze_locations(landed, wh.bronze, method="overwrite")
-    first = {tuple(r) for r in J.full_refresh(landed, wh, AS_OF, run_name="r2").collect()}
-    again = {tuple(r) for r in J.full_refresh(landed, wh, AS_OF, run_name="r3").collect()}
-    assert first == again
-    assert {(layer, name) for layer, name, _ in first} >= {("gold", "city_pollution_rank"), ("bronze", "measurements")}
-    assert len(first) == 11
+def test_full_refresh_resumes_a_stopped_run_and_repeats_a_finished_one(spark, landed, warehouse, monkeypatch):
+    wh, ran = J.Warehouse(spark, warehouse), []
+    staging, locations = J.gold_staging, J.load_bronze_locations
+    monkeypatch.setattr(J, "load_bronze_locations", lambda *a: (ran.append("locations"), locations(*a))[1])
+
+    def stopped(*_):
+        raise OSError("made-up stop")
+
+    monkeypatch.setattr(J, "gold_staging", stopped)
+    with pytest.raises(OSError):
+        J.full_refresh(landed, wh, AS_OF)
+    monkeypatch.setattr(J, "gold_staging", staging)
+    first = {tuple(r) for r in J.full_refresh(landed, wh, AS_OF).collect()}
+    assert ran == ["locations"] and len(first) == 11
+    # The same run again, after the geocoder's answers have been withdrawn: no city may stay.
+    changed = Landed(landed.location_pages, landed.sensor_pages, landed.measurement_pages, landed.geocode_lookups.limit(0))
+    J.full_refresh(changed, wh, AS_OF)
+    assert ran == ["locations"] * 2
+    assert wh.gold.read("locations").where("city is not null").count() == 0
 
 
-def test_gold_staging_skips_empty_sources_and_rejects_unknown_methods(spark, landed, warehouse):
+def test_no_readings_leave_empty_tables_and_reports(spark, landed, warehouse):
     wh = J.Warehouse(spark, warehouse)
-    J.load_bronze_locations(landed, wh.bronze)
-    empty_pages = landed.measurement_pages.limit(0)
-    J.load_bronze_sensors(landed, wh.bronze)
-    empty = Landed(landed.location_pages, landed.sensor_pages, empty_pages, landed.geocode_lookups)
-    wh.bronze.create_like(J.S.MEASUREMENTS)
-    assert J.load_bronze_measurements(empty, wh.bronze).skipped
-    counts = {r.table_name: r.row_count for r in J.gold_staging(wh.bronze, wh.gold, "OVERWRITE").collect()}
-    assert counts["measurements"] == 0 and counts["locations"] == wh.bronze.row_count("locations")
+    empty = Landed(landed.location_pages, landed.sensor_pages, landed.measurement_pages.limit(0), landed.geocode_lookups)
+    counts = {(r.layer, r.table_name): r.row_count for r in J.full_refresh(empty, wh, AS_OF).collect()}
+    assert counts["bronze", "measurements"] == counts["gold", "city_pollution_rank"] == 0
+    assert counts["gold", "locations"] > 0
     with pytest.raises(LoadMethodError):
         J.gold_staging(wh.bronze, wh.gold, "replace")
 
 
+def test_a_report_that_has_become_empty_replaces_the_old_one(spark, warehouse):
+    wh = J.Warehouse(spark, warehouse)
+    df = spark.createDataFrame([("Portowo", 1)], "city string, n long")
+    J.materialize_query(wh.gold, df, "ranking")
+    J.materialize_query(wh.gold, df.limit(0), "ranking")
+    assert wh.gold.read("public.ranking").count() == 0
+
+
 def test_dry_run_writes_nothing(spark, landed, warehouse):
     wh = J.Warehouse(spark, warehouse)
     J.load_bronze_locations(landed, wh.bronze)

@@ -4,12 +4,11 @@ from tests import rows as T
 
 
 def test_listing_stops_at_the_first_empty_page(spark):
-    page1 = [T.location(i) for i in range(40, 20, -1)]
-    page2 = [T.location(i) for i in range(20, 0, -1)]
-    late = [T.location(5, name="newer copy")]
-    pages = T.location_pages(spark, [(1, page1), (2, page2), (3, []), (4, late)])
-    got = P.scan_location_pages(pages).collect()
-    assert sorted(r.location_id for r in got) == list(range(1, 41))
+    listed = [[77, 76, 70], [64], [52, 51]]
+    pages = [(n, [T.location(i) for i in ids]) for n, ids in enumerate(listed, 1)]
+    stray = [(4, []), (5, [T.location(64, name="moved mast"), T.location(3)])]
+    got = P.scan_location_pages(T.location_pages(spark, [*stray, *pages])).collect()
+    assert sorted(r.location_id for r in got) == [51, 52, 64, 70, 76, 77]
 
 
 def test_null_results_end_the_listing_and_copies_count_once(spark):
