@@ -175,10 +175,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                 each = [len(p) for p in shared]
                 columns = [np.concatenate(shared).view(np.int64), np.repeat(np.array(keys, np.int64), each)]
                 columns += [np.repeat(np.array(v, np.int32), each) for v in (sizes, least)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "class", "n", "least"])
+                columns.append(np.concatenate([np.arange(n, dtype=np.int32) for n in each]))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "class", "n", "least", "place"])
 
     by_shingle = Window.partitionBy("shingle")
-    postings = texts.select("text").mapInArrow(prefixes, "shingle long, class long, n int, least int")
+    postings = texts.select("text").mapInArrow(prefixes, "shingle long, class long, n int, least int, place int")
     shared = checkpointed(
         postings.withColumns({"_first": F.min("class").over(by_shingle), "_last": F.max("class").over(by_shingle)})
         .where("_first <> _last")
@@ -187,22 +188,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     owners = filled.groupBy("class").agg(F.min("doc_id").alias("_id"))
     links, sets, open_postings = _joined_by_stars(texts, owners, shared)
-    grouped = open_postings.select("shingle", "class", "n", "least", "group")
-    x, y = (grouped.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "n", "least", "group")]) for s in "xy")
-    both = F.col("n_x") + F.col("n_y")
-    rest = lambda s: F.col(f"n_{s}") - (F.col(f"n_{s}") - F.ceil(F.col(f"n_{s}") * PERCENT / 100) + F.col(f"least_{s}"))
-    # Shared shingles outside the prefixes are at most what follows the one that ends first.
-    enough = F.ceil(both * PERCENT / (100 + PERCENT)) - F.greatest(rest("x"), rest("y"))
-    pairs = (
-        x.join(y, "shingle")
-        .where("class_x < class_y and group_x <> group_y")
-        .where((100 * F.least("n_x", "n_y") >= PERCENT * F.greatest("n_x", "n_y")))
-        .groupBy("class_x", "class_y", "n_x", "n_y", "least_x", "least_y")
-        .agg(F.count("*").alias("_shared"))
-        .where((F.col("_shared") >= F.least("least_x", "least_y")) & (F.col("_shared") >= enough))
-        .select(F.col("class_x").alias("a"), F.col("class_y").alias("b"))
-    )
-    pairs = checkpointed(pairs)
+    pairs = checkpointed(_open_candidates(open_postings))
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(sets, "class", "left_anti")
     sets = sets.union(_sets(texts, owners.join(wanted, "class").select("_id", "class")))
     more = checkpointed(_verify(pairs, sets))
@@ -230,6 +216,27 @@ def _open_between(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
     )
 
 
+def _open_candidates(postings: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of classes in different groups that share enough of their prefixes to link.
+
+    Sets that link share at least ``overlap`` shingles, so they share ``least`` of them within the
+    first ``n - overlap + least`` of each. Between sets of like size that is about half a prefix.
+    """
+    columns = ("class", "n", "least", "group", "place")
+    x, y = (postings.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "xy")
+    overlap = F.expr(f"({PERCENT} * (n_x + n_y) + {PERCENT + 99}) div {100 + PERCENT}")
+    least = F.least("least_x", "least_y")
+    near = (F.col("place_x") < F.col("n_x") - overlap + least) & (F.col("place_y") < F.col("n_y") - overlap + least)
+    met = (x["shingle"] == y["shingle"]) & (F.col("class_x") < F.col("class_y")) & (F.col("group_x") != F.col("group_y"))
+    return (
+        x.join(y, met & near)
+        .groupBy(F.col("class_x").alias("a"), F.col("class_y").alias("b"))
+        .agg(F.count("*").alias("_shared"), F.first(least).alias("_least"))
+        .where("_shared >= _least")
+        .select("a", "b")
+    )
+
+
 def _open_pairs(postings: DataFrame) -> int:
     """How often two classes of different groups meet at a shingle."""
     each = postings.groupBy("shingle", "group").agg(F.count("*").alias("n"))
