@@ -37,6 +37,7 @@ FREQUENT_LEAST = 8
 LIKELY = 20  # a star partner shares at least this fraction of a set within the prefixes
 FRUITFUL = 20  # stars go on while at least this fraction of their pairs link
 FEW_PAIRS = 0.5  # open pairs for each posting that are compared without further stars
+SKETCH_BITS = 4096
 COST_STEP = 8.0  # each factor of this in a prefix's mean count lengthens it by one
 
 
@@ -116,33 +117,63 @@ def prefix_of(hashes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> tu
     return hashes[order[: least + more]], 1 + more
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets link."""
+def parity(hashes: np.ndarray) -> bytes:
+    """Whether each of ``SKETCH_BITS`` groups of hashes holds an odd number of the set's."""
+    return np.packbits(np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
+def _sketches_allow(x: pa.Array, y: pa.Array, total: np.ndarray) -> np.ndarray:
+    """Whether sets of ``total`` shingles together may link, by their parities.
+
+    Each bit in which two parities differ is a shingle that only one of the sets has.
+    """
+    x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint64).reshape(len(v), -1) for v in (x, y))
+    overlap = -(-PERCENT * total // (100 + PERCENT))
+    return np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= total - 2 * overlap
+
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets_link(x: pa.Array, y: pa.Array, total: np.ndarray) -> np.ndarray:
+    """Whether whole sets link."""
+    linked = np.zeros(len(x), bool)
+    for i, (one, other) in enumerate(zip(x, y)):
+        one, other = (np.frombuffer(v.as_buffer(), "<u8") for v in (one, other))
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        linked[i] = 100 * shared >= PERCENT * (total[i] - shared)
+    return linked
+
+
+def _kept(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
+    """The pairs ``a, b`` for which ``test`` holds on ``column`` of their sets."""
+
+    def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), "<u8") for v in (x, y))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            if batch.num_rows:
+                held = test(batch.column(2), batch.column(3), batch.column(4).to_numpy())
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(held))
 
-    left = sets.select(F.col("class").alias("a"), F.col("hashes").alias("x"))
-    right = sets.select(F.col("class").alias("b"), F.col("hashes").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
+    left = sets.select(F.col("class").alias("a"), F.col(column).alias("x"), F.col("n").alias("n_x"))
+    right = sets.select(F.col("class").alias("b"), F.col(column).alias("y"), F.col("n").alias("n_y"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", (F.col("n_x") + F.col("n_y")).alias("total"))
+    return both.mapInArrow(tested, "a long, b long")
+
+
+def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets link; short sketches rule out most others first."""
+    return _kept(checkpointed(_kept(pairs, sets, "parity", _sketches_allow)), sets, "hashes", _sets_link)
 
 
 def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``class, hashes`` of the wanted documents (``_id``, ``class``), one for each class."""
+    """``class, n, hashes, parity`` of the wanted documents (``_id``, ``class``), one for each class."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [s.astype("<u8").tobytes() for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], names=["class", "hashes"])
+            sets = list(shingle_sets(batch.column(1)))
+            columns = [pa.array([len(s) for s in sets], pa.int64())]
+            columns += [pa.array(v, pa.binary()) for v in ([s.astype("<u8").tobytes() for s in sets], [parity(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["class", "n", "hashes", "parity"])
 
     found = documents.select("doc_id", "text").join(broadcast_if_small(wanted), F.col("doc_id") == F.col("_id"))
-    return found.select("class", "text").mapInArrow(read, "class long, hashes binary")
+    return found.select("class", "text").mapInArrow(read, "class long, n long, hashes binary, parity binary")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -190,7 +221,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links, sets, open_postings = _joined_by_stars(texts, owners, shared)
     pairs = checkpointed(_open_candidates(open_postings))
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(sets, "class", "left_anti")
-    sets = sets.union(_sets(texts, owners.join(wanted, "class").select("_id", "class")))
+    sets = sets.union(checkpointed(_sets(texts, owners.join(wanted, "class").select("_id", "class"))))
     more = checkpointed(_verify(pairs, sets))
     components = connected_components(links.union(more)).withColumnRenamed("node", "class")
     classes = owners.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -206,7 +237,7 @@ def _open_between(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
     by_shingle = Window.partitionBy("shingle")
     if groups is None:
         return shared.withColumn("group", F.col("class"))
-    named = shared.drop("group").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    named = shared.drop("group").join(broadcast_if_small(groups.withColumnRenamed("node", "class")), "class", "left")
     return checkpointed(
         named.withColumn("group", F.coalesce("component", "class"))
         .drop("component")
@@ -238,8 +269,9 @@ def _open_candidates(postings: DataFrame) -> DataFrame:
 
 
 def _open_pairs(postings: DataFrame) -> int:
-    """How often two classes of different groups meet at a shingle."""
-    each = postings.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    """How often two classes of different groups and like size meet at a shingle."""
+    overlap = F.expr(f"({2 * PERCENT} * n + {PERCENT + 99}) div {100 + PERCENT}")
+    each = postings.where(F.col("place") < F.col("n") - overlap + F.col("least")).groupBy("shingle", "group").agg(F.count("*").alias("n"))
     met = each.groupBy("shingle").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n"))
     return int(met.agg(F.sum("n")).first()[0] or 0)
 
