@@ -105,11 +105,15 @@ def measurement_rows(
 ) -> DataFrame:
     """PM2.5 readings of listed pairs from every run, before the latest-run choice.
 
-    The 17 table columns plus ``run_id``; duplicates across runs are kept.
+    The 17 table columns plus ``run_id``; duplicates across runs are kept. Pages of sensors that
+    are listed nowhere are dropped before the shuffle; a listed sensor keeps all its pages, as
+    they decide together where a request ends.
     """
     pages = measurement_pages if run_id is None else measurement_pages.where(F.col("run_id") == run_id)
-    flat = filter_parameter(flatten_measurements(measurement_records(pages)), MEASURED_PARAMETER)
-    return flat.join(small_side(listed_pairs(locations)), ["location_id", "sensor_id"], "left_semi")
+    pairs = small_side(listed_pairs(locations))
+    pages = pages.join(pairs.select("sensor_id"), "sensor_id", "left_semi")
+    flat = flatten_measurements(measurement_records(pages, parameter_name=MEASURED_PARAMETER))
+    return flat.join(pairs, ["location_id", "sensor_id"], "left_semi")
 
 
 def build_measurements(

@@ -123,16 +123,16 @@ bronze_sensors AS (
 """
 
 
-def measurement_ctes(suffix: str = "", run_id: int | None = None) -> str:
+def measurement_ctes(suffix: str = "", run_id: int | None = None, pages: str = "measurement_pages") -> str:
     """The measurement chain as CTEs whose names end in ``suffix``; ``run_id`` keeps one run."""
     where = "" if run_id is None else f"WHERE run_id = {int(run_id)}"
-    return MEASUREMENT_TEMPLATE.format(s=suffix, where=where)
+    return MEASUREMENT_TEMPLATE.format(s=suffix, where=where, pages=pages)
 
 
 MEASUREMENT_TEMPLATE = """
 mp{s} AS (
     SELECT DISTINCT ON (datetime_from, datetime_to, fetched_at, page, sensor_id) *
-    FROM measurement_pages {where}
+    FROM {pages} {where}
 ),
 mp_fe{s} AS (
     SELECT *, MIN(CASE WHEN coalesce(len(results), 0) = 0 THEN page END)
@@ -358,6 +358,70 @@ def reference_sql() -> dict[str, str]:
     return out
 
 
+_PAGE_COLUMNS = "location_id, sensor_id, run_id, datetime_from, datetime_to, page_size, page, fetched_at, results"
+ALL_PAGES = f"(SELECT {_PAGE_COLUMNS} FROM measurement_pages UNION ALL SELECT {_PAGE_COLUMNS} FROM monthly_pages)"
+
+SENSOR_COVERAGE = """
+SELECT s.location_id, s.sensor_id, CAST(184 AS BIGINT) AS expected_readings,
+       CAST(COUNT(m.value) AS BIGINT) AS delivered_readings, COUNT(m.value) / 184 AS coverage
+FROM bronze_sensors s LEFT JOIN bronze_measurements m
+    ON m.location_id = s.location_id AND m.sensor_id = s.sensor_id
+    AND CAST(m.period_datetime_to AS TIMESTAMPTZ) > TIMESTAMPTZ '2024-07-01 00:00:00+00'
+    AND CAST(m.period_datetime_to AS TIMESTAMPTZ) <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+WHERE s.parameter_name = 'pm25'
+GROUP BY s.location_id, s.sensor_id
+"""
+
+# A streak is named by how many streak starts come before or at its readings.
+STUCK_VALUES = """
+, timed AS (
+    SELECT *, CAST(period_datetime_from AS TIMESTAMPTZ) AS t0, CAST(period_datetime_to AS TIMESTAMPTZ) AS t1
+    FROM bronze_measurements
+),
+marked AS (
+    SELECT *, CASE WHEN value = lag(value) OVER w AND t0 = lag(t1) OVER w THEN 0 ELSE 1 END AS begins
+    FROM timed WINDOW w AS (PARTITION BY sensor_id ORDER BY t0)
+),
+numbered AS (SELECT *, SUM(begins) OVER (PARTITION BY sensor_id ORDER BY t0) AS streak FROM marked),
+streaks AS (
+    SELECT sensor_id, streak, arg_min(period_datetime_from, t0) AS streak_from, COUNT(*) AS streak_days
+    FROM numbered WHERE value IS NOT NULL GROUP BY sensor_id, streak HAVING COUNT(*) >= 3
+)
+SELECT n.sensor_id, n.period_datetime_from, n.location_id, n.value, s.streak_from,
+       CAST(s.streak_days AS BIGINT) AS streak_days
+FROM numbered n JOIN streaks s ON s.sensor_id = n.sensor_id AND s.streak = n.streak
+"""
+
+# Every reading meets all its peers here; values are whole thousandths, medians are doubled.
+SENSOR_BIAS = f"""
+, daily AS (
+    SELECT m.sensor_id, m.location_id, l.city, l.state,
+           CAST(CAST(m.period_datetime_from AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day,
+           CAST(ROUND(CAST(CAST(m.value AS VARCHAR) AS DECIMAL(38, 18)) * 1000, 0) AS BIGINT) AS t
+    FROM bronze_measurements m
+    SEMI JOIN bronze_sensors s ON s.location_id = m.location_id AND s.sensor_id = m.sensor_id
+    JOIN bronze_locations l ON l.location_id = m.location_id
+    WHERE m.value IS NOT NULL AND l.city IS NOT NULL AND l.state IS NOT NULL
+      AND CAST(m.period_datetime_to AS TIMESTAMPTZ) >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+),
+peers AS (
+    SELECT a.location_id, a.sensor_id, a.day, a.t, list_sort(list(b.t)) AS p
+    FROM daily a JOIN daily b
+        ON b.city = a.city AND b.state = a.state AND b.day = a.day AND b.sensor_id <> a.sensor_id
+    GROUP BY a.location_id, a.sensor_id, a.day, a.t
+),
+differences AS (
+    SELECT location_id, sensor_id, list_sort(list(2 * t - p[(len(p) + 1) // 2] - p[(len(p) + 2) // 2])) AS d
+    FROM peers GROUP BY location_id, sensor_id
+),
+middles AS (
+    SELECT location_id, sensor_id, len(d) AS n, d[(len(d) + 1) // 2] + d[(len(d) + 2) // 2] AS s FROM differences
+)
+SELECT location_id, sensor_id, CAST(n AS BIGINT) AS compared_readings,
+       {_hundredths_to_decimal(_half_away("s", "40"))} AS median_difference
+FROM middles
+"""
+
 # Run ids of the test tables: first run, retry run a week later, second range.
 FIRST_RUN, RETRY_RUN, LAST_RUN = 20240701, 20240708, 20250101
 
@@ -407,7 +471,19 @@ def _composed(base: dict[str, str]) -> dict[str, str]:
             WHEN value_2dp <= 225.4 THEN {4} ELSE {5} END"""
     labels = bands.format("'Good'", "'Moderate'", "'Unhealthy for Sensitive Groups'", "'Unhealthy'",
                           "'Very Unhealthy'", "'Hazardous'")
+    earlier = base["city_pollution_rank"].replace("2024-07-01 00:00:00+00", "2024-01-01 00:00:00+00")
+    for table in ("location_pages", "sensor_pages", "measurement_pages"):
+        earlier = earlier.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE run_id <= {FIRST_RUN})")
     return {
+        "sensor_coverage_report": bronze + SENSOR_COVERAGE,
+        "stuck_value_readings": _chain(LOCATION_CTES, measurement_ctes(pages=ALL_PAGES)) + STUCK_VALUES,
+        "sensor_city_bias": bronze + SENSOR_BIAS,
+        "report_deltas": (
+            "SELECT coalesce(e.city, l.city) AS city, e.avg_pm25 AS earlier_avg_pm25, l.avg_pm25 AS later_avg_pm25,"
+            " CAST(l.avg_pm25 - e.avg_pm25 AS DECIMAL(28, 2)) AS avg_change, e.pollution_rank AS earlier_rank,"
+            " l.pollution_rank AS later_rank, l.pollution_rank - e.pollution_rank AS rank_change"
+            f" FROM ({earlier}) e FULL JOIN ({base['city_pollution_rank']}) l ON e.city IS NOT DISTINCT FROM l.city"
+        ),
         "scan_sql": report_counts,
         "gold_reports": report_counts,
         "gold_staging": table_counts,

@@ -46,7 +46,9 @@ from smogwatch.operators.ranking import rank_desc_nulls_last as _rank_nulls_last
 from smogwatch.operators.ranking import sort_report as _sort_report
 from smogwatch.plans import bronze as B
 from smogwatch.plans import jobs as J
+from smogwatch.plans import monitoring as M
 from smogwatch.plans import reports as R
+from smogwatch.plans.user_reports import UserReport, run_user_reports
 from smogwatch.session import ensure_checkpoint_dir, new_run_folder
 from smogwatch.sinks.store import TableStore, load_by_method
 from smogwatch.sources import paging as P
@@ -504,6 +506,71 @@ def sort_report(spark: SparkSession, folder: str) -> DataFrame:
     return _sort_report(city_pollution_rank(spark, folder), "pollution_rank", "avg_pm25", "city")
 
 
+# -- monitoring -----------------------------------------------------------------------
+def sensor_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the expected daily readings that each PM2.5 sensor delivered."""
+    landed = _landed(spark, folder)
+    mea, sen, _ = _bronze_frames(landed)
+    return M.sensor_coverage(mea, sen, as_of=_report_as_of(landed))
+
+
+def stuck_value_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that repeat one value for three days or more, over all landed pages."""
+    landed = _landed(spark, folder)
+    pages = landed.measurement_pages.unionByName(read_landed(spark, folder, "monthly_pages"))
+    return M.stuck_values(B.build_measurements(pages, _locations(landed)))
+
+
+def sensor_city_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each PM2.5 sensor reads from the other sensors of its city."""
+    landed = _landed(spark, folder)
+    mea, sen, loc = _bronze_frames(landed)
+    return M.sensor_bias(mea, sen, loc, as_of=_report_as_of(landed))
+
+
+def report_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of the city ranking from the first landed run to the latest, each over its own pages."""
+    landed = _landed(spark, folder)
+
+    def ranking(run_id: int) -> DataFrame:
+        until = F.col("run_id") <= run_id
+        known = Landed(
+            landed.location_pages.where(until),
+            landed.sensor_pages.where(until),
+            landed.measurement_pages.where(until),
+            landed.geocode_lookups,
+        )
+        return R.city_pollution_rank(*_bronze_frames(known), as_of=_run_time(run_id))
+
+    runs = run_ids(landed.measurement_pages)
+    return M.ranking_changes(ranking(runs[0]), ranking(runs[-1]))
+
+
+EXAMPLE_REPORTS = (
+    UserReport(
+        "state_stations",
+        "SELECT state, count(*) AS stations FROM locations GROUP BY state;",
+        load_method="Overwrite",
+        target_table_name="state_stations",
+    ),
+    UserReport(
+        "sensor_mix",
+        "SELECT parameter_name, units, count(*) AS sensors FROM sensors GROUP BY parameter_name, units",
+        load_method="insert",
+        target_schema="analysis",
+        target_table_name="sensor_mix",
+    ),
+    UserReport("high_days", "SELECT * FROM measurements WHERE value > :floor", {"floor": 35.4}),
+)
+
+
+def user_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Run three example reports twice over the gold tables; rows per report after the second run."""
+    _, wh = _staged(spark, folder, "user-reports")
+    run_user_reports(wh.gold, EXAMPLE_REPORTS)
+    return run_user_reports(wh.gold, EXAMPLE_REPORTS)
+
+
 # -- streaming ------------------------------------------------------------------------
 def stream_measurement_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the landed measurement pages as a stream until caught up; read the table back."""

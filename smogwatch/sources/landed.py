@@ -6,7 +6,7 @@ A landing folder holds one Parquet dataset per table (a file or a directory name
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ LANDED_SCHEMAS = {
     "location_pages": S.LOCATION_PAGES,
     "sensor_pages": S.SENSOR_PAGES,
     "measurement_pages": S.MEASUREMENT_PAGES,
+    "monthly_pages": S.MEASUREMENT_PAGES,
     "geocode_lookups": S.GEOCODE_LOOKUPS,
 }
 
@@ -31,7 +32,7 @@ def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landed:
-    """The four landed tables of one landing folder, as lazy DataFrames."""
+    """The four tables of one landing folder that the refresh reads, as lazy DataFrames."""
 
     location_pages: DataFrame
     sensor_pages: DataFrame
@@ -40,4 +41,4 @@ class Landed:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Landed":
-        return cls(**{t: read_landed(spark, folder, t) for t in LANDED_SCHEMAS})
+        return cls(**{f.name: read_landed(spark, folder, f.name) for f in fields(cls)})

@@ -30,11 +30,13 @@ def distinct_pages(pages: DataFrame, identity: Sequence[str]) -> DataFrame:
     return pages.dropDuplicates(list(identity))
 
 
-def valid_pages(pages: DataFrame, request: Sequence[str]) -> DataFrame:
-    """Pages numbered below their request's lowest empty page (all pages if none is empty)."""
-    first_empty = F.min(F.when(is_empty_page(F.col("results")), F.col("page"))).over(
-        Window.partitionBy(*request)
-    )
+def valid_pages(pages: DataFrame, request: Sequence[str], empty: Column | None = None) -> DataFrame:
+    """Pages numbered below their request's lowest empty page (all pages if none is empty).
+
+    ``empty`` tells which pages landed empty, if ``results`` no longer does.
+    """
+    empty = is_empty_page(F.col("results")) if empty is None else empty
+    first_empty = F.min(F.when(empty, F.col("page"))).over(Window.partitionBy(*request))
     return (
         pages.withColumn("_first_empty", first_empty)
         .where(F.col("_first_empty").isNull() | (F.col("page") < F.col("_first_empty")))
@@ -64,15 +66,24 @@ def scan_location_pages(location_pages: DataFrame, country_id: int = 155) -> Dat
     )
 
 
-def measurement_records(measurement_pages: DataFrame, partitioned: bool = True) -> DataFrame:
+def measurement_records(
+    measurement_pages: DataFrame, partitioned: bool = True, parameter_name: str | None = None
+) -> DataFrame:
     """Daily readings on valid pages whose period starts inside the requested range.
 
     One row per element, with the page's request columns, ``page``, ``position`` and
     the raw ``record`` struct. Pages are hash-partitioned on ``sensor_id`` once; every
-    later window keyed by a superset of ``sensor_id`` reuses that partitioning.
+    later window keyed by a superset of ``sensor_id`` reuses that partitioning. With a
+    ``parameter_name``, other pollutants' readings leave the pages before they are shuffled, and
+    ``position`` counts what is left.
     """
-    pages = measurement_pages.repartition("sensor_id") if partitioned else measurement_pages
-    pages = valid_pages(distinct_pages(pages, S.MEASUREMENT_PAGE_IDENTITY), S.MEASUREMENT_REQUEST)
+    pages = measurement_pages.withColumn("_empty", is_empty_page(F.col("results")))
+    if parameter_name is not None:
+        wanted = F.filter("results", lambda r: r["parameter"]["name"] == F.lit(parameter_name))
+        pages = pages.withColumn("results", wanted)
+    pages = pages.repartition("sensor_id") if partitioned else pages
+    pages = distinct_pages(pages, S.MEASUREMENT_PAGE_IDENTITY)
+    pages = valid_pages(pages, S.MEASUREMENT_REQUEST, F.col("_empty"))
     # The requested range is parsed once per page, below the explode of its readings.
     pages = pages.withColumn("_range_start", utc_instant(F.col("datetime_from"))).withColumn(
         "_range_end", utc_instant(F.col("datetime_to"))

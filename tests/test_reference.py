@@ -65,6 +65,10 @@ QUERY_OF = {
     "filter_trailing_months": Q.filter_trailing_months,
     "lookup_sensor_details": Q.lookup_sensor_details,
     "clean_sensor_list": Q.clean_sensor_list_query,
+    "sensor_coverage_report": Q.sensor_coverage_report,
+    "stuck_value_readings": Q.stuck_value_readings,
+    "sensor_city_bias": Q.sensor_city_bias,
+    "report_deltas": Q.report_deltas,
 }
 
 
