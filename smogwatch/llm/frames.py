@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogwatch.session import ensure_checkpoint_dir
+from smogwatch.session import ensure_checkpoint_dir, new_run_folder
 
 WHITESPACE = " \t\n\x0b\f\r"
 
@@ -16,6 +16,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read from there.
+
+    For tables with many rows: they take a fraction of a checkpoint's disk, and later steps read
+    only the columns that they use.
+    """
+    path = new_run_folder(df.sparkSession, "documents")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """``df`` written once, with a broadcast hint if it has at most ``max_rows`` rows.
 

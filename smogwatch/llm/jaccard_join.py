@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.llm.components import connected_components
-from smogwatch.llm.frames import broadcast_if_small, checkpointed
+from smogwatch.llm.frames import broadcast_if_small, checkpointed, stored
 from smogwatch.llm.textscan import mix, scan_words, shingles
 
 PERCENT = 75
@@ -151,6 +151,8 @@ def _kept(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
                 held = test(batch.column(2), batch.column(3), batch.column(4).to_numpy())
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(held))
 
+    met = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    sets = sets.select("class", "n", column).join(broadcast_if_small(met), "class", "left_semi")
     left = sets.select(F.col("class").alias("a"), F.col(column).alias("x"), F.col("n").alias("n_x"))
     right = sets.select(F.col("class").alias("b"), F.col(column).alias("y"), F.col("n").alias("n_y"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", (F.col("n_x") + F.col("n_y")).alias("total"))
@@ -186,7 +188,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     empty result. Other columns are not read.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    read = checkpointed(texts.mapInArrow(_read, "doc_id long, n long, hash long, counted boolean"))
+    read = stored(texts.mapInArrow(_read, "doc_id long, n long, hash long, counted boolean"))
     docs = read.where("not counted").select("doc_id", F.col("n").alias("n_shingles"), F.col("hash").alias("class"))
     filled = docs.where("n_shingles > 0")
     total = docs.agg(F.sum("n_shingles")).first()[0] or 0
@@ -211,7 +213,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     by_shingle = Window.partitionBy("shingle")
     postings = texts.select("text").mapInArrow(prefixes, "shingle long, class long, n int, least int, place int")
-    shared = checkpointed(
+    shared = stored(
         postings.withColumns({"_first": F.min("class").over(by_shingle), "_last": F.max("class").over(by_shingle)})
         .where("_first <> _last")
         .drop("_first", "_last")
@@ -221,7 +223,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links, sets, open_postings = _joined_by_stars(texts, owners, shared)
     pairs = checkpointed(_open_candidates(open_postings))
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(sets, "class", "left_anti")
-    sets = sets.union(checkpointed(_sets(texts, owners.join(wanted, "class").select("_id", "class"))))
+    sets = sets.union(stored(_sets(texts, owners.join(wanted, "class").select("_id", "class"))))
     more = checkpointed(_verify(pairs, sets))
     components = connected_components(links.union(more)).withColumnRenamed("node", "class")
     classes = owners.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -238,7 +240,7 @@ def _open_between(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return shared.withColumn("group", F.col("class"))
     named = shared.drop("group").join(broadcast_if_small(groups.withColumnRenamed("node", "class")), "class", "left")
-    return checkpointed(
+    return stored(
         named.withColumn("group", F.coalesce("component", "class"))
         .drop("component")
         .withColumns({"_first": F.min("group").over(by_shingle), "_last": F.max("group").over(by_shingle)})
@@ -302,6 +304,7 @@ def _joined_by_stars(texts: DataFrame, owners: DataFrame, shared: DataFrame) ->
     only partly alike comes together in a few turns, each over what the one before left open.
     """
     links, sets, postings, turn = None, None, _open_between(shared, None), 0
+    few = FEW_PAIRS * shared.count()
     while True:
         pairs = checkpointed(_star_pairs(postings, turn))
         missing = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
@@ -309,7 +312,7 @@ def _joined_by_stars(texts: DataFrame, owners: DataFrame, shared: DataFrame) ->
             missing = missing.join(sets, "class", "left_anti")
         missing = checkpointed(missing)
         if sets is None or not missing.isEmpty():
-            read = checkpointed(_sets(texts, owners.join(missing, "class").select("_id", "class")))
+            read = stored(_sets(texts, owners.join(missing, "class").select("_id", "class")))
             sets = read if sets is None else sets.union(read)
         found = checkpointed(_verify(pairs, sets))
         links = found if links is None else links.union(found)
@@ -317,7 +320,7 @@ def _joined_by_stars(texts: DataFrame, owners: DataFrame, shared: DataFrame) ->
         if turn == 0 or count:
             postings = _open_between(postings, connected_components(links))
         turn += 1
-        if count * FRUITFUL < pairs.count() or _open_pairs(postings) <= FEW_PAIRS * shared.count():
+        if count * FRUITFUL < pairs.count() or _open_pairs(postings) <= few:
             return links, sets, postings
 
 
