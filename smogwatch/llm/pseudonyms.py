@@ -5,9 +5,12 @@ a value gets the same pseudonym wherever it stands, different values stay differ
 only the holder of the key can compute the table back:
 
 * payment cards: 13 to 16 digits that pass the Luhn check; the pseudonym passes it too
-* telephone numbers: a country code and ten digits in groups; the code and layout stay
+* telephone numbers with a country code, or in the national layouts of North America, Britain,
+  France, Germany and Spain; country code, leading 0 and layout stay. Digits without any layout
+  count only after a word such as ``phone``
 * IPv4 addresses
-* dates written YYYY-MM-DD from 1904 to 2099; the pseudonym is a real date
+* numeric dates from 1904 to 2099, year first or last; the pseudonym is a real date. Where day
+  and month could be swapped, it is one in either order
 
 Names before an ``@`` have no such format; they, and quoted keys after words such as
 ``token =``, become keyed digests in the same letter case and of fixed or equal length.
@@ -16,6 +19,8 @@ Numbers that fail validation are left as they are.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +30,49 @@ ROUNDS = 8
 EMAIL = "[\\p{L}\\p{N}._%+-]+@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+"
 SECRET = "(?i:token|secret|password|api_key)\\s*=\\s*\"[A-Za-z0-9_/+-]{16,}\""
 IPV4 = "(?<![\\d.])(?:(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)\\.){3}(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)(?!\\.?\\d)"
-DATE = "(?<![\\d-])(?:19|20)\\d\\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\\d|3[01])(?![\\d-])"
-PHONE = "(?<![\\d+])\\+\\d{1,3}[ .-]?\\(?\\d{3}\\)?[ .-]?\\d{3}[ .-]?\\d{4}(?!\\d)"
-CARD = "(?<![\\d.])\\d(?:[ -]?\\d){12,15}(?![\\d])"
-ANY = "|".join([EMAIL, SECRET, IPV4, DATE, PHONE, CARD])
+_GAP = "[ \\u00a0\\u202f./-]"
+_CODE = "(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\\d{3})"
+_ABROAD = "(?:(?<![\\d+])\\+|(?<![\\d.])00 ?(?=[34]|\\d{1,3}[ (./-]))"
+_TRUNK = f"{_GAP}?(?:\\(0\\){_GAP}?)?"
+INTERNATIONAL = f"{_ABROAD}(?:" + "|".join([
+    f"(?:3[134]|351|41|420|48){_TRUNK}\\d(?:{_GAP}?\\d){{8}}(?!\\d)",
+    f"44{_TRUNK}\\(?\\d(?:\\)?{_GAP}?\\d){{9}}(?!\\d)",
+    f"\\d{{1,3}}{_TRUNK}\\(?\\d{{3}}\\)?{_GAP}?\\d{{3}}{_GAP}?\\d{{4}}(?!\\d)",
+    f"{_CODE}{_TRUNK}\\(?\\d{{1,5}}\\)?(?:{_GAP}\\d{{5,8}}(?:-\\d{{1,4}})?|(?:{_GAP}\\d{{2,4}}){{1,4}})(?!\\d)",
+    f"{_CODE}{_TRUNK}\\d{{6,12}}(?!\\d)",
+]) + ")"
+NATIONAL = "(?<!\\d)(?<!\\d\\.)(?:" + "|".join([
+    "\\(\\d{3}\\)[ .-]?\\d{3}[ .-]?\\d{4}",
+    "(?:\\d{3}-\\d{3}-|\\d{3}\\.\\d{3}\\.|\\d{3}[ /]\\d{3}-|[2-9]\\d\\d [2-9]\\d\\d )\\d{4}",
+    *[f"0[1-9](?:{gap}\\d\\d){{4}}" for gap in ("", "[ \\u00a0\\u202f]", "-", "\\.", "/")],
+    "0[1-9]\\d{8,10}",
+    "\\(?0[1-9]\\d{1,4}\\)?(?: ?[/-] ?|[ \\u00a0])(?:\\d{5,8}(?:-\\d{1,4})?|\\d{3,4}[ -]\\d{3,4}|\\d{2,3}(?:[ -]\\d\\d){2,3})",
+    "\\(?0[1-9]\\d{2,4}(?:\\) ?| ?/ ?)\\d{3,4}",
+    "[6-9]\\d\\d(?:(?:[ -]\\d{3}){2}|(?:[ .-]\\d\\d){3})",
+    "9\\d[ .-]\\d{3}(?:[ .-]\\d\\d[ .-]?\\d\\d)",
+    "(?<=(?i:phone|fono|fon|tel|call|fax|mobile?|m\\u00f3vil|handy|cell)[.:]{0,2} {0,2})(?:\\d{3}[ -]\\d{4}|\\d{7,12})",
+]) + ")(?!\\.?\\d)"
+PHONE = f"{INTERNATIONAL}|{NATIONAL}"
+
+_YEAR, _MONTH, _DAY = "(?:19|20)\\d\\d", "(?:1[0-2]|0?[1-9])", "(?:3[01]|[12]\\d|0?[1-9])"
+_EITHER = lambda gap: f"(?:{_MONTH}{gap}{_DAY}|{_DAY}{gap}{_MONTH}){gap}"
+DATE = "|".join([
+    f"(?<![\\d-])(?:{_YEAR}-{_MONTH}-{_DAY}|{_EITHER('-')}(?:{_YEAR}|\\d\\d))(?![\\d-])",
+    f"(?<!\\d)(?<!\\d[./])(?:{_YEAR}/{_MONTH}/{_DAY}|{_YEAR}\\.{_MONTH}\\.{_DAY}|{_EITHER('/')}(?:{_YEAR}|\\d\\d)"
+    f"|{_DAY}\\. ?{_MONTH}\\. ?{_YEAR}|(?=\\d\\d\\.\\d\\d\\.){_DAY}\\.{_MONTH}\\.\\d\\d)(?![./]?\\d)",
+])
+
+CARD = "(?<![\\d.])(?!00)\\d(?:[ -]?\\d){12,15}(?!\\d)"
+# Looks ahead only, so that a card is also found behind a number that stands before it.
+CARD_LAYOUT = (
+    "(?<![\\d.])(?!00)(?=((?:\\d{13,16}|\\d{4}(?: \\d{4}){3}|\\d{4}(?:-\\d{4}){3}|\\d{4} \\d{6} \\d{4,5}|\\d{4}-\\d{6}-\\d{4,5}"
+    "|\\d{4}(?: \\d{3}){3})(?!\\d)))"
+)
+ANY = f"{EMAIL}|{SECRET}|(?=[\\d+(])(?:{IPV4}|{PHONE}|{DATE})"
 FIRST_DAY = "1904-01-01"
 FOUR_YEARS = 1461  # days; 1904 to 2099 are 49 such spans
+# The days of four years, a leap year first, that cannot be the number of a month.
+LATE_DAYS = [i for i in range(FOUR_YEARS) if (date(1904, 1, 1) + timedelta(i)).day > 12]
 
 
 def digest(key: str, *values: Column) -> Column:
@@ -92,6 +134,25 @@ def _number(text: Column) -> Column:
     return text.try_cast("long")
 
 
+def _passes(value: Column) -> Column:
+    return luhn_sum(F.regexp_replace(value, "[^0-9]", ""), False) % 10 == 0
+
+
+def _one_of(cards: Column) -> Column:
+    return F.concat(F.lit("(?<![\\d.])(?:"), F.array_join(cards, "|"), F.lit(")(?!\\d)"))
+
+
+def cards_in(text: Column) -> Column:
+    """The card numbers of a text, as written: those in a usual layout, then others in what is left."""
+
+    def with_others(usual: Column) -> Column:
+        left = F.when(F.size(usual) > 0, F.regexp_replace(text, _one_of(usual), F.lit("x"))).otherwise(text)
+        return F.array_distinct(F.concat(usual, F.filter(F.regexp_extract_all(left, F.lit(CARD), F.lit(0)), _passes)))
+
+    usual = F.filter(F.regexp_extract_all(text, F.lit(CARD_LAYOUT), F.lit(1)), _passes)
+    return F.when(text.rlike("\\d(?:[ -]?\\d){12}"), let(usual, with_others)).otherwise(F.array().cast("array<string>"))
+
+
 def _card(value: Column, key: str) -> Column:
     def permuted(digits: Column) -> Column:
         right = F.length(digits) - 9
@@ -113,11 +174,16 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    local = F.regexp_extract(value, "\\(?\\d{3}\\)?[ .-]?\\d{3}[ .-]?\\d{4}$", 0)
-    digits = F.regexp_replace(local, "[^0-9]", "")
-    parts = feistel(_number(F.substring(digits, 1, 6)), _number(F.substring(digits, 7, 4)), 10**6, 10**4, key, "phone")
-    code = F.substr(value, F.lit(1), F.length(value) - F.length(local))
-    return F.concat(code, let(parts, lambda p: laid_out(F.concat(padded(p["l"], 6), padded(p["r"], 4)), local)))
+    def permuted(local: Column) -> Column:
+        digits = F.regexp_replace(local, "[^0-9]", "")
+        left = F.length(digits) - 4
+        parts = feistel(
+            _number(F.substr(digits, F.lit(1), left)), _number(F.substring(digits, -4, 4)), F.pow(F.lit(10), left).cast("long"), 10**4, key, "phone"
+        )
+        code = F.substr(value, F.lit(1), F.length(value) - F.length(local))
+        return F.concat(code, let(parts, lambda p: laid_out(F.concat(padded(p["l"], left), padded(p["r"], 4)), local)))
+
+    return let(F.regexp_replace(value, f"^(?:(?:\\+|00 ?){_CODE}{_TRUNK}|\\(?0)", ""), permuted)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -128,10 +194,45 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    parts = feistel(F.floor(day / 49), day % 49, FOUR_YEARS, 49, key, "date")
-    moved = let(parts, lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * 49 + p["r"]).cast("int")))
-    return F.when(day >= 0, moved.cast("string")).otherwise(value)
+    part = lambda i: F.regexp_extract(value, "^(\\d+)(\\D+)(\\d+)(\\D+)(\\d+)$", i)
+    year_first, short = F.length(part(1)) == 4, F.length(part(5)) == 2
+    by_place = year_first | part(2).startswith(".")  # the layout tells day from month
+    short = short & ~year_first
+    first_year, spans = F.when(short, 2000).otherwise(1904), F.when(short, 25).otherwise(49).cast("long")
+    start = F.when(short, F.lit("2000-01-01")).otherwise(F.lit(FIRST_DAY)).cast("date")
+    year = F.when(year_first, _number(part(1))).when(short, _number(part(5)) + 2000).otherwise(_number(part(5)))
+    one, two = _number(part(3)), F.when(year_first, _number(part(5))).otherwise(_number(part(1)))
+    month_first = ~by_place & (one > 12)
+    month, day = F.when(month_first, two).otherwise(one), F.when(month_first, one).otherwise(two)
+    written = F.concat_ws("-", year.cast("string"), padded(month, 2), padded(day, 2))
+    width = F.when((F.length(part(3)) == 1) | (F.length(F.when(year_first, part(5)).otherwise(part(1))) == 1), 1).otherwise(2)
+
+    def text(y: Column, m: Column, d: Column) -> Column:
+        wide = lambda x: F.when((width == 2) & (x < 10), padded(x, 2)).otherwise(x.cast("string"))
+        y = F.when(short, padded(y % 100, 2)).otherwise(y.cast("string"))
+        return (
+            F.when(year_first, F.concat(y, part(2), wide(m), part(4), wide(d)))
+            .when(month_first, F.concat(wide(m), part(2), wide(d), part(4), y))
+            .otherwise(F.concat(wide(d), part(2), wide(m), part(4), y))
+        )
+
+    def of_day(number: Column) -> Column:
+        return let(F.date_add(start, number.cast("int")), lambda x: text(F.year(x), F.month(x), F.day(x)))
+
+    def permuted(n: Column) -> Column:
+        any_day = feistel(F.floor(n / spans), n % spans, FOUR_YEARS, spans, key, "date")
+        early = feistel((month - 1) * 12 + day - 1, year - first_year, 144, spans * 4, key, "date/early")
+        past = (year - first_year) % 4 * 12 + month
+        late = feistel(n % FOUR_YEARS - past * 12, F.floor(n / FOUR_YEARS), len(LATE_DAYS), spans, key, "date/late")
+        days = F.array(*map(F.lit, LATE_DAYS))
+        return (
+            F.when(by_place, let(any_day, lambda p: of_day(p["l"] * spans + p["r"])))
+            .when(day <= 12, let(early, lambda p: text(p["r"] + first_year, F.floor(p["l"] / 12) + 1, p["l"] % 12 + 1)))
+            .otherwise(let(late, lambda p: of_day(F.get(days, p["l"].cast("int")) + p["r"] * FOUR_YEARS)))
+        )
+
+    number = F.datediff(written.try_cast("date"), start).cast("long")
+    return let(number, lambda n: F.when(n >= 0, permuted(n)).otherwise(value))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -154,9 +255,9 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), _email(value, key))
         .when(value.endswith('"'), _secret(value, key))
         .when(whole(IPV4), _address(value, key))
-        .when(whole(DATE), _date(value, key))
-        .when(value.startswith("+"), _phone(value, key))
-        .otherwise(_card(value, key)),
+        .when(whole(CARD), _card(value, key))
+        .when(value.rlike("^\\d{1,4}([-/.]) ?\\d\\d?\\1 ?\\d{1,4}$") & whole(DATE), _date(value, key))
+        .otherwise(_phone(value, key)),
         value,
     )
 
@@ -171,10 +272,10 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """
     text = F.col("text")
 
-    def rebuilt(found: Column) -> Column:
+    def rebuilt(pattern: Column) -> Column:
         pairs = F.zip_with(
-            F.split(text, ANY),
-            found,
+            F.split(text, pattern),
+            F.regexp_extract_all(text, pattern, F.lit(0)),
             lambda part, value: F.struct(
                 F.concat(part, F.coalesce(pseudonym(value, key), F.lit(""))).alias("text"), value.alias("old"), part.alias("part")
             ),
@@ -190,7 +291,8 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
         )
 
     has_any = text.rlike("[0-9@\"]")
-    result = F.when(has_any, let(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), rebuilt)).otherwise(
+    pattern = let(cards_in(text), lambda c: F.when(F.size(c) > 0, F.concat(_one_of(c), F.lit(f"|{ANY}"))).otherwise(F.lit(ANY)))
+    result = F.when(has_any, let(pattern, rebuilt)).otherwise(
         F.struct(text.alias("text"), F.lit(0).cast("long").alias("n"))
     )
     return (

@@ -1,6 +1,7 @@
 """Operators on built-in functions, against plain Python on small rows."""
 
 import collections
+import datetime
 import hashlib
 import re
 
@@ -115,6 +116,55 @@ def test_pseudonyms_are_one_to_one(spark):
     assert len({r.text for r in pseudonymise(made_up(spark, texts), "k").collect()}) == 1000
 
 
+# Made-up numbers and dates in the layouts of several countries; they belong to nobody.
+PHONES = [
+    "(741) 555-3069", "741-555-3069", "741.555.3069", "+1 741 555 3069", "+33 6 12 34 56 78", "06 12 34 56 78", "0612345678",
+    "+49 30 1234567", "030 1234567", "(030) 1234567", "0171/1234567", "+44 20 7946 0958", "020 7946 0958", "+44 (0)20 7946 0958",
+    "+34 612 345 678", "612 34 56 78", "0033 6 12 34 56 78",
+]
+DATES = ["05.03.1990", "5.3.1990", "3/5/1990", "03/25/1990", "25/03/1990", "25-03-1990", "1990/03/05", "3/5/90", "29.02.2024", "05.03.90"]
+
+
+def test_phones_and_dates_keep_the_layout_they_are_written_in(spark):
+    values = PHONES + DATES
+    rows = pseudonymise(made_up(spark, [f"on {v} 12 people, {v}." for v in values]), "k").collect()
+    new = {}
+    for r in rows:
+        value = values[r.doc_id]
+        found = re.fullmatch(r"on (.+) 12 people, (.+)\.", r.text)
+        assert found and found[1] == found[2] != value and r.n_pseudonyms == 2, (value, r.text)
+        new[value] = found[1]
+    for value in PHONES:
+        assert re.sub(r"\d", "9", new[value]) == re.sub(r"\d", "9", value)
+    digits = lambda v: re.sub(r"\D", "", new[v])
+    assert digits("(741) 555-3069") == digits("741-555-3069") == digits("+1 741 555 3069")[1:]
+    assert digits("+49 30 1234567")[2:] == digits("030 1234567")[1:]
+    orders = {".": ["%d.%m.%Y"], "/": ["%d/%m/%Y", "%m/%d/%Y"], "-": ["%d-%m-%Y"]}
+    for value in ("05.03.1990", "5.3.1990", "3/5/1990", "25-03-1990", "29.02.2024"):
+        for order in orders[re.search(r"\D", value)[0]]:
+            datetime.datetime.strptime(new[value], order)
+    datetime.datetime.strptime(new["03/25/1990"], "%m/%d/%Y")
+    datetime.datetime.strptime(new["25/03/1990"], "%d/%m/%Y")
+
+
+def test_dates_are_one_to_one_in_every_order(spark):
+    days = [datetime.date(1996, 1, 1) + datetime.timedelta(i) for i in range(1461)]
+    for order in ("%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y"):
+        texts = [d.strftime(order) for d in days]
+        new = [r.text for r in pseudonymise(made_up(spark, texts), "k").collect()]
+        assert len(set(new)) == len(texts)
+        assert all(datetime.datetime.strptime(x, order) for x in new)
+
+
+def test_a_card_behind_another_number_is_found(spark):
+    # Made-up orders; the card number is the usual test number.
+    texts = [f"order {n} 4111 1111 1111 1111 {m}" for n, m in (("12", "end"), ("1234", "123"), ("7", "99"))]
+    for r in pseudonymise(made_up(spark, texts), "k").collect():
+        start, end = texts[r.doc_id].split("4111 1111 1111 1111")
+        assert r.text.startswith(start) and r.text.endswith(end)
+        assert "1111 1111" not in r.text and luhn(r.text[len(start) : len(r.text) - len(end)].replace(" ", ""))
+
+
 def shingle_set(text):
     found = words(text)
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
