@@ -21,6 +21,8 @@ from smogwatch.llm.packing import pack_documents
 from smogwatch.llm.pseudonyms import pseudonymise
 from smogwatch.llm.quality_rules import quality_rules
 from smogwatch.llm.token_counts import count_tokens
+from smogwatch.llm.token_store import read_tokens, stored_documents, write_tokens
+from smogwatch.session import new_run_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +101,10 @@ def host_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that repeat an earlier line of the corpus."""
     return without_repeated_lines(documents(spark, folder))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ids of all documents to a compressed store and check what is read back."""
+    path = new_run_folder(spark, "tokens")
+    write_tokens(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=2, path=path)
+    return stored_documents(read_tokens(spark, path))
