@@ -1,7 +1,7 @@
 """Store token ids of documents, compressed by a grammar, and read any part of them back.
 
 The store is a Parquet folder. Each row is a shard: consecutive documents, or a part of a very long
-one, with about a million tokens. Re-Pair compresses a shard: frequent pairs of neighbouring
+one, with about half a million tokens. Re-Pair compresses a shard: frequent pairs of neighbouring
 symbols are replaced by new symbols, again and again. The row keeps the pairs (rules), how many ids
 each new symbol stands for, and the symbols that are left. So a reader finds the symbols that hold
 a given token by adding up lengths, and expands those alone.
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from smogwatch.llm.frames import broadcast_if_small
 from smogwatch.llm.word_bpe import WordBpe
 
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 19
 LEAST_PAIRS = 8  # a rule takes the room of about as many symbols
+LEAST_GAIN = 0.01  # rounds go on while they shorten a shard by this share
 SHARDS = """part long, first_token long, doc_id array<long>, place array<long>, symbols_of array<int>, tokens_of array<long>,
     ids binary, rules binary, lengths binary, symbols binary"""
 NAMES = ["part", "first_token", "doc_id", "place", "symbols_of", "tokens_of", "ids", "rules", "lengths", "symbols"]
@@ -63,31 +64,44 @@ def separable(keys: np.ndarray, n_symbols: int) -> np.ndarray:
 
 def frequent_pairs(pairs: np.ndarray) -> np.ndarray:
     """Distinct values that occur ``LEAST_PAIRS`` times or more, most frequent first."""
-    pairs = np.sort(pairs)
-    values = np.unique(pairs[LEAST_PAIRS - 1 :][pairs[LEAST_PAIRS - 1 :] == pairs[: 1 - LEAST_PAIRS]])
+    pairs.sort()
+    often = pairs[LEAST_PAIRS - 1 :][pairs[LEAST_PAIRS - 1 :] == pairs[: 1 - LEAST_PAIRS]]
+    values = often[np.diff(often, prepend=-1) != 0]
     counts = np.searchsorted(pairs, values, side="right") - np.searchsorted(pairs, values)
     return values[np.argsort(-counts, kind="stable")].astype(np.int64)
 
 
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, and each id's place among them."""
+    top = int(ids.max()) + 1
+    if top > 1 << 24:
+        return np.unique(ids, return_inverse=True)
+    seen = np.zeros(top, bool)
+    seen[ids] = True
+    return np.flatnonzero(seen), (np.cumsum(seen) - 1)[ids]
+
+
 def compress(ids: np.ndarray, bounds: np.ndarray) -> Grammar:
     """Re-Pair over documents whose ids lie between the bounds; no rule crosses from one to the next."""
-    terminals, symbols = np.unique(ids, return_inverse=True)
+    terminals, symbols = numbered(ids)
+    symbols = symbols.astype(np.int32)
     last = np.zeros(len(symbols), bool)  # a document's last symbol
     last[bounds[1:] - 1] = True
     n_symbols, rules = len(terminals), [np.zeros((0, 2), np.int64)]
     while True:
-        pairs = symbols[:-1] * n_symbols + symbols[1:]
-        # Sorting is most of the work, and twice as fast on small numbers.
-        counted = pairs[~last[:-1]].astype(np.int32 if n_symbols < 1 << 15 else np.int64)
-        taken = separable(frequent_pairs(counted), n_symbols)
+        # Small numbers are sorted twice as fast, and sorting is most of the work.
+        number = np.int32 if n_symbols * n_symbols < 1 << 31 else np.int64
+        pairs = symbols[:-1] * number(n_symbols) + symbols[1:]
+        taken = separable(frequent_pairs(pairs[~last[:-1]]), n_symbols)
         if not len(taken):
             break
         left, right = taken // n_symbols, taken % n_symbols
         first, second = np.zeros((2, n_symbols), bool)
         first[left] = second[right] = True
         found = np.flatnonzero(first[symbols[:-1]] & second[symbols[1:]] & ~last[:-1])
-        rule = np.minimum(np.searchsorted(taken, pairs[found]), len(taken) - 1)
-        fits = taken[rule] == pairs[found]
+        keys, sought = taken.astype(number), pairs[found]
+        rule = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+        fits = keys[rule] == sought
         found, rule = found[fits], rule[fits]
         # In a run such as a a a the pairs overlap: every other one counts.
         place = np.arange(len(found))
@@ -100,6 +114,8 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> Grammar:
         symbols, last = symbols[kept], last[kept]
         rules.append(np.stack([left, right], axis=1))
         n_symbols += len(taken)
+        if len(found) < LEAST_GAIN * len(kept):
+            break
     rules = np.concatenate(rules)
     lengths = [1] * len(terminals)
     for left, right in rules.tolist():
@@ -112,13 +128,18 @@ class Expander:
     """Ids of symbols, as little-endian 32-bit numbers."""
 
     def __init__(self, ids: bytes, rules: bytes, lengths: bytes):
-        self.known = [ids[i : i + 4] for i in range(0, len(ids), 4)]
-        self.lengths = np.r_[np.ones(len(self.known), np.int64), np.frombuffer(lengths, "<i8")]
+        known = [ids[i : i + 4] for i in range(0, len(ids), 4)]
+        self.lengths = np.r_[np.ones(len(known), np.int64), np.frombuffer(lengths, "<i8")]
         for left, right in np.frombuffer(rules, "<i4").reshape(-1, 2).tolist():
-            self.known.append(self.known[left] + self.known[right])
+            known.append(known[left] + known[right])
+        self.ids = np.frombuffer(b"".join(known), "<u4")  # of all symbols, one after the other
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def expand(self, symbols: np.ndarray) -> bytes:
-        return b"".join(map(self.known.__getitem__, symbols.tolist()))
+        sizes = self.lengths[symbols]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self.starts[symbols] - ends + sizes, sizes)
+        return self.ids[shift + np.arange(len(shift))].tobytes()
 
     def part(self, symbols: np.ndarray, start: int, stop: int) -> bytes:
         """The ids from ``start`` to ``stop``, expanding only the symbols that hold them."""
@@ -142,7 +163,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str, s
         held, size, first, place = [], 0, 0, 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids, at = np.array([*words.ids(text or ""), end_id], np.int64), 0
+                ids, at = np.append(np.frombuffer(words.ids(text or ""), np.uint32), np.uint32(end_id)), 0
                 while at < len(ids):
                     piece = ids[at : at + shard_tokens - size]
                     held.append((doc_id, place, piece))
@@ -186,9 +207,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 expander, symbols = Expander(row["ids"], row["rules"], row["lengths"]), np.frombuffer(row["symbols"], "<i4")
-                ends = np.cumsum(row["symbols_of"])
-                ids = [expander.expand(symbols[a:b]) for a, b in zip([0, *ends], ends)]
-                sizes = np.array(row["tokens_of"])
+                sizes, ids = np.array(row["tokens_of"]), expander.expand(symbols)
+                ends = np.cumsum(sizes * 4).tolist()
+                ids = [ids[a:b] for a, b in zip([0, *ends], ends)]
                 starts = row["first_token"] + np.cumsum(sizes) - sizes
                 columns = [[row["part"]] * len(ids), row["place"], row["doc_id"], starts, sizes, ids]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TYPES)], names=PIECE_NAMES)
@@ -212,5 +233,5 @@ def stored_documents(tokens: DataFrame) -> DataFrame:
     whole = tokens.groupBy("part", "place", "doc_id").agg(
         F.min("start").alias("start"), F.sum("n_tokens").alias("n_tokens"), F.collect_list(part).alias("parts")
     )
-    crc = F.udf(joined_crc32, "long")
+    crc = F.udf(lambda parts: joined_crc32(parts), "long")
     return whole.select("doc_id", "start", "n_tokens", crc("parts").alias("ids_crc32"))

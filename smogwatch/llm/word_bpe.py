@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from itertools import groupby
 
 import numpy as np
@@ -17,6 +18,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from smogwatch.llm.byte_bpe import byte_signs
+from smogwatch.llm.frames import WHITESPACE
 
 END = "\x01"
 # Latin letters, digits and common signs: each is its own normal form, and has one lower-case letter.
@@ -29,7 +31,7 @@ def one_of(kinds: str) -> str:
     return "[" + "".join(re.escape(c) for c in PLAIN if unicodedata.category(c)[0] in kinds) + "]"
 
 
-PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|{one_of('L')}+|{one_of('N')}|{one_of('MPSC')}+")
+PARTS = re.compile(f"{one_of('L')}+|{one_of('N')}|'s|'t|'re|'ve|'m|'ll|'d|{one_of('MPSC')}+")
 # Other characters, and what may begin the name of a special token.
 OTHER = re.compile(f"[^{re.escape(''.join(PLAIN))}\t\n\x0b\x0c\r]|<\\|")
 
@@ -46,11 +48,16 @@ class WordBpe:
         }
         self.encoding = tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
 
-    def ids(self, text: str) -> list[int]:
-        if not OTHER.search(text):
-            return self.encoding.encode_ordinary(END.join([*PARTS.findall(text.lower()), ""]))
-        out = []
+    def ids(self, text: str) -> array:
+        """The ids of a text as unsigned 32-bit numbers."""
+        lower = text.lower()
+        parts = PARTS.findall(lower)
+        ended = END.join([*parts, ""])
+        # Parts and white space make up the whole text, unless it has other characters.
+        if len(ended) - len(parts) + sum(map(lower.count, WHITESPACE)) == len(lower) and "<|" not in text:
+            return array("I", self.encoding.encode_ordinary(ended))
+        out = array("I")
         for odd, words in groupby(SPACE.split(text), lambda word: bool(OTHER.search(word))):
             for part in words if odd else [" ".join(words)]:
-                out += self.model.encode(part, add_special_tokens=False).ids if odd else self.ids(part)
+                out += array("I", self.model.encode(part, add_special_tokens=False).ids) if odd else self.ids(part)
         return out

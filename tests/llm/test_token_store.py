@@ -23,7 +23,7 @@ def test_word_ids_equal_those_of_the_library(file):
     fast, model, draw = WordBpe(open(file, "rb").read()), Tokenizer.from_file(file), random.Random(2)
     signs = [*"abZÉé'sİΣς 12½²_-.!,ß漢🙂\t\n\x01\x1c\x85\xa0́̈’|<", "<|endoftext|>", "'S", "the ", "'ll", "don't "]
     for text in ["".join(draw.choices(signs, k=draw.randrange(25))) for _ in range(5000)]:
-        assert fast.ids(text) == model.encode(text, add_special_tokens=False).ids, repr(text)
+        assert fast.ids(text).tolist() == model.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_a_grammar_gives_back_all_ids_and_any_part():
