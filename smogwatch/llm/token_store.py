@@ -66,9 +66,9 @@ def frequent_pairs(pairs: np.ndarray) -> np.ndarray:
     """Distinct values that occur ``LEAST_PAIRS`` times or more, most frequent first."""
     pairs.sort()
     often = pairs[LEAST_PAIRS - 1 :][pairs[LEAST_PAIRS - 1 :] == pairs[: 1 - LEAST_PAIRS]]
-    values = often[np.diff(often, prepend=-1) != 0]
-    counts = np.searchsorted(pairs, values, side="right") - np.searchsorted(pairs, values)
-    return values[np.argsort(-counts, kind="stable")].astype(np.int64)
+    first = np.flatnonzero(np.diff(often, prepend=-1))  # a value with many copies stands here as often, less a constant
+    copies = np.diff(first, append=len(often))
+    return often[first[np.argsort(-copies, kind="stable")]].astype(np.int64)
 
 
 def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,10 +103,11 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> Grammar:
         rule = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
         fits = keys[rule] == sought
         found, rule = found[fits], rule[fits]
-        # In a run such as a a a the pairs overlap: every other one counts.
-        place = np.arange(len(found))
-        begins = np.maximum.accumulate(np.where(np.diff(found, prepend=-2) == 1, 0, place))
-        found, rule = found[(place - begins) % 2 == 0], rule[(place - begins) % 2 == 0]
+        if (left == right).any():
+            # In a run such as a a a the pairs overlap: every other one counts.
+            place = np.arange(len(found))
+            begins = np.maximum.accumulate(np.where(np.diff(found, prepend=-2) == 1, 0, place))
+            found, rule = found[(place - begins) % 2 == 0], rule[(place - begins) % 2 == 0]
         symbols[found] = n_symbols + rule
         last[found] |= last[found + 1]
         kept = np.ones(len(symbols), bool)

@@ -59,10 +59,7 @@ def load_bronze_measurements(
     """Load measurements; an empty result skips the load whatever the method."""
     check_method(method)
     rows = B.build_measurements(landed.measurement_pages, bronze.read("locations"), run_id)
-    # Time-ordered files give row groups narrow period ranges, which the reports' pushed
-    # period filter can skip.
-    clustered = rows.sortWithinPartitions("period_datetime_to", "sensor_id")
-    return load_by_method(bronze, clustered, S.MEASUREMENTS, method)
+    return load_by_method(bronze, rows, S.MEASUREMENTS, method)
 
 
 @dataclass(frozen=True)
@@ -100,20 +97,12 @@ def gold_staging(
     The method is matched case-insensitively; a source with no rows leaves its gold
     table as it was. Returns (table_name, row_count) of the gold tables afterwards.
     """
-    ordering = {
-        "locations": ["location_id"],
-        "sensors": ["location_id", "sensor_id"],
-        "measurements": ["location_id", "sensor_id", "value"],
-    }
     chosen = check_method(method, case_insensitive=True)
     out = []
     for spec in S.BRONZE_TABLES:
         source_spec = bronze.spec(spec.name)
         target = gold.create_like(source_spec, spec.name)
-        source = bronze.read(spec.name)
-        # An empty source commits nothing (the store skips empty batches), so the gold
-        # table stays as it was.
-        staged = source.select(*target.columns).sortWithinPartitions(*ordering[spec.name])
+        staged = bronze.read(spec.name).select(*target.columns)
         same_key = tuple(source_spec.primary_key) == tuple(target.primary_key)
         load_by_method(gold, staged, target, chosen, keys_validated=same_key)
         out.append((spec.name, gold.row_count(spec.name)))

@@ -146,19 +146,19 @@ MEASUREMENT_REQUEST = ("sensor_id", "datetime_from", "datetime_to", "run_id")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name, column schema and primary key of a stored table."""
+    """Name, column schema and primary key of a stored table, and how its files are laid out."""
 
     name: str
     schema: T.StructType
     primary_key: tuple[str, ...]
+    bucket_by: str | None = None  # key column that deals rows to buckets; the first one if unset
+    sorted_by: tuple[str, ...] = ()  # order of the rows within a file
+    buckets: int = 1
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def renamed(self, name: str) -> "TableSpec":
-        return TableSpec(name, self.schema, self.primary_key)
-
 
 LOCATIONS = TableSpec(
     "locations",
@@ -223,6 +223,8 @@ MEASUREMENTS = TableSpec(
         ("location_id", T.LongType()),
     ),
     ("sensor_id", "period_datetime_from"),
+    # Narrow period ranges let reports skip old row groups.
+    sorted_by=("period_datetime_to", "sensor_id"),
 )
 
 BRONZE_TABLES = (LOCATIONS, SENSORS, MEASUREMENTS)

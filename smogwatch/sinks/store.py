@@ -1,61 +1,46 @@
-"""A folder of keyed, versioned Parquet tables.
+"""A folder of keyed Parquet tables.
 
-Each table is ``<root>/<schema>/<name>/`` with data segments (folders of Parquet
-files written by one Spark job each) and a commit log ``_commits/`` of one-row
-Parquet files. A commit names the segments that make up a version, the table's
-schema and its primary key. Readers take the highest committed version.
+A table is a plain Parquet dataset, ``<root>/<schema>/<name>/key_bucket=<n>/``, that any reader of
+Parquet can open. Rows go to a bucket by a hash of one key column, so a load that changes a few keys
+reads and writes their buckets alone. The primary key and the number of buckets stand in the
+metadata of the first column.
 
-Every write stages a new segment first, validates it on the written files (row
-count, NULL and repeated keys, collisions with stored keys) and only then commits,
-so a failed or rejected write leaves the previous version in force, and the plan
-that produced the rows runs once. Segments of earlier versions are never changed.
+A batch is computed and checked (NULL and repeated keys, keys already stored) before the table is
+touched. Spark moves finished buckets into place once the whole write has succeeded, so a failed or
+rejected load leaves the rows as they were, and repeating a load gives the same table.
 
-An empty batch commits nothing, whatever the method.
+An empty batch changes nothing, whatever the method.
 
-- append: batch keys must be new; the version is the old segments plus the batch.
-- overwrite: the version is the batch alone.
-- upsert: segments that hold a batch key are rewritten without those keys and
-  joined by the batch; untouched segments are kept as they are. Each commit records
-  the min and max of every key column per segment, so only segments whose ranges
-  overlap the batch are scanned for its keys.
+- append: batch keys must be new; their rows are added.
+- overwrite: the table holds the batch alone.
+- upsert: batch rows replace those with the same key, and others stay.
 
 One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass
-from datetime import datetime, timezone
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogwatch.operators.keys import PrimaryKeyViolation, primary_key_violations
+from smogwatch.operators.keys import PrimaryKeyViolation
 from smogwatch.operators.sizing import small_side
 from smogwatch.schemas import TableSpec
+from smogwatch.session import ensure_checkpoint_dir
 
 DEFAULT_SCHEMA = "public"
 LOAD_METHODS = ("insert", "upsert", "overwrite")
-
-COMMIT = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("segments", T.ArrayType(T.StringType())),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("primary_key", T.ArrayType(T.StringType())),
-        T.StructField("operation", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-        # JSON object: segment -> {"min": [...], "max": [...]} over the primary-key columns.
-        T.StructField("key_ranges", T.StringType()),
-    ]
-)
-# Key column types whose ranges are kept (compared as numbers or as text).
-RANGED_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.StringType)
+BUCKET = "key_bucket"
+# Buckets of a new table. A bucket should hold about a gigabyte, as each is written by one task.
+BUCKETS_SETTING = "smogwatch.table.buckets"
+DEFAULT_BUCKETS = 8
 
 
 class LoadMethodError(ValueError):
@@ -66,7 +51,6 @@ class LoadMethodError(ValueError):
 class LoadResult:
     table: str
     method: str
-    version: int | None
     rows_written: int
     skipped: bool = False
 
@@ -85,341 +69,200 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Head commit per table, kept current by this store's own commits (one writer).
-        self._heads: dict[str, object] = {}
-        # Key ranges of staged segments, until their commit records them.
-        self._pending_ranges: dict[tuple[str, str], dict | None] = {}
+        self._specs: dict[str, TableSpec] = {}
 
-    # -- addressing -------------------------------------------------------------------
     def path(self, table: str) -> str:
         schema, _, name = table.rpartition(".")
         return f"{self.root}/{schema or DEFAULT_SCHEMA}/{name}"
 
-    def _commits(self, table: str) -> str:
-        return f"{self.path(table)}/_commits"
-
-    def _new_segment(self, table: str) -> str:
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"seg-{stamp}-{uuid.uuid4().hex[:12]}"
-
     # -- reading ----------------------------------------------------------------------
-    def head_commit(self, table: str):
-        if table in self._heads:
-            return self._heads[table]
-        try:
-            log = self.spark.read.schema(COMMIT).parquet(self._commits(table))
-            rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        except AnalysisException:
-            return None
-        head = rows[0] if rows else None
-        if head is not None:
-            self._heads[table] = head
-        return head
-
     def exists(self, table: str) -> bool:
-        return self.head_commit(table) is not None
+        if table not in self._specs:
+            try:
+                fields = self.spark.read.parquet(self.path(table)).drop(BUCKET).schema.fields
+            except AnalysisException:
+                return False
+            notes = fields[0].metadata
+            schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
+            self._specs[table] = TableSpec(
+                table, schema, tuple(notes["primary_key"]), notes["bucket_by"] or None, tuple(notes["sorted_by"]), notes["buckets"]
+            )
+        return True
 
     def spec(self, table: str) -> TableSpec:
-        head = self._require(table)
-        schema = T.StructType.fromJson(json.loads(head["schema_json"]))
-        return TableSpec(table, schema, tuple(head["primary_key"] or ()))
-
-    def _require(self, table: str):
-        head = self.head_commit(table)
-        if head is None:
+        """Columns and primary key of a stored table."""
+        if not self.exists(table):
             raise LookupError(f"table {table!r} does not exist under {self.root}")
-        return head
-
-    def _read_segments(self, table: str, segments, schema: T.StructType) -> DataFrame:
-        if not segments:
-            return self.spark.createDataFrame([], schema)
-        base = self.path(table)
-        return self.spark.read.schema(schema).parquet(*[f"{base}/{s}" for s in segments])
+        return self._specs[table]
 
     def read(self, table: str) -> DataFrame:
-        """The current version of a table, with its stored schema (scan_table)."""
-        head = self._require(table)
-        schema = T.StructType.fromJson(json.loads(head["schema_json"]))
-        return self._read_segments(table, list(head["segments"]), schema)
+        """The rows of a table, with its stored schema."""
+        return self._bucketed(self.spec(table)).drop(BUCKET)
 
     def row_count(self, table: str) -> int:
-        head = self.head_commit(table)
-        return 0 if head is None else int(head["row_count"])
+        return self.read(table).count() if self.exists(table) else 0
+
+    def _bucketed(self, spec: TableSpec, buckets: Sequence[int] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
+        return rows if buckets is None else rows.where(F.col(BUCKET).isin(list(buckets)))
 
     # -- writing ----------------------------------------------------------------------
-    def _stage(self, table: str, df: DataFrame, spec: TableSpec) -> tuple[str, DataFrame, int]:
-        segment = self._new_segment(table)
-        align(df, spec).write.mode("errorifexists").parquet(f"{self.path(table)}/{segment}")
-        staged = self._read_segments(table, [segment], spec.schema)
-        rows, ranges = self._count_and_ranges(staged, spec)
-        self._pending_ranges[(table, segment)] = ranges
-        return segment, staged, rows
-
-    def _ranged_keys(self, spec: TableSpec) -> list[str]:
-        return [k for k in spec.primary_key if isinstance(spec.schema[k].dataType, RANGED_TYPES)]
-
-    def _count_and_ranges(self, df: DataFrame, spec: TableSpec):
-        """Row count and the (min, max) of each ranged key column, in one job."""
-        keys = self._ranged_keys(spec)
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        aggs += [F.min(k).alias(f"_min{i}") for i, k in enumerate(keys)]
-        aggs += [F.max(k).alias(f"_max{i}") for i, k in enumerate(keys)]
-        row = df.agg(*aggs).first()
-        ranges = None
-        if keys and row["_rows"]:
-            ranges = {"min": [row[f"_min{i}"] for i in range(len(keys))],
-                      "max": [row[f"_max{i}"] for i in range(len(keys))]}
-        return int(row["_rows"]), ranges
-
-    def _key_ranges(self, head) -> dict:
-        if head is None or not head["key_ranges"]:
-            return {}
-        return json.loads(head["key_ranges"])
-
-    def _overlapping(self, table: str, segments: list[str], batch, spec: TableSpec, columns: list[str]) -> list[str]:
-        """Segments whose key ranges may hold a batch key on ``columns`` (unknown ranges count)."""
-        keys = self._ranged_keys(spec)
-        idx = [keys.index(c) for c in columns if c in keys]
-        if batch is None or not idx:
-            return segments
-        known = self._key_ranges(self.head_commit(table))
-        out = []
-        for seg in segments:
-            r = known.get(seg)
-            bounds = None if r is None else [(r["min"][i], r["max"][i], batch["min"][i], batch["max"][i]) for i in idx]
-            if bounds is None or any(None in b for b in bounds) or all(
-                lo <= bhi and blo <= hi for lo, hi, blo, bhi in bounds
-            ):
-                out.append(seg)
-        return out
-
-    def _write_segment(self, table: str, df: DataFrame, spec: TableSpec) -> str:
-        """Write rows as a new segment and note its key ranges for the next commit."""
-        segment = self._new_segment(table)
-        df.write.mode("errorifexists").parquet(f"{self.path(table)}/{segment}")
-        _, ranges = self._count_and_ranges(self._read_segments(table, [segment], spec.schema), spec)
-        self._pending_ranges[(table, segment)] = ranges
-        return segment
-
-    def _commit(self, table: str, spec: TableSpec, segments: list[str], operation: str, rows: int) -> int:
-        head = self.head_commit(table)
-        version = 1 if head is None else int(head["version"]) + 1
-        known = self._key_ranges(head)
-        ranges = {}
-        for seg in segments:
-            r = self._pending_ranges.pop((table, seg), known.get(seg))
-            if r is not None:
-                ranges[seg] = r
-        entry = (
-            version,
-            segments,
-            spec.schema.json(),
-            list(spec.primary_key),
-            operation,
-            int(rows),
-            datetime.now(timezone.utc),
-            json.dumps(ranges),
-        )
-        self.spark.createDataFrame([entry], COMMIT).coalesce(1).write.mode("append").parquet(
-            self._commits(table)
-        )
-        self._heads[table] = Row(**dict(zip(COMMIT.fieldNames(), entry)))
-        return version
-
-    def _check_keys(self, staged: DataFrame, spec: TableSpec, table: str) -> None:
-        if not spec.primary_key:
-            return
-        bad = primary_key_violations(staged, spec.primary_key).limit(5).collect()
-        if bad:
-            sample = ", ".join(str(tuple(r[k] for k in spec.primary_key)) for r in bad)
-            raise PrimaryKeyViolation(
-                f"{table}: NULL or repeated primary key {spec.primary_key}: {sample}"
-            )
+    def _target(self, table: str, spec: TableSpec, keep: bool = True) -> TableSpec:
+        """The stored table's layout, or that of a new one; without ``keep``, columns may change."""
+        if self.exists(table):
+            stored = self._specs[table]
+            if keep or (stored.schema, stored.primary_key) == (spec.schema, spec.primary_key):
+                return stored
+        by = spec.bucket_by or (spec.primary_key[0] if spec.primary_key else None)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))) if by else 1
+        return replace(spec, name=table, bucket_by=by, buckets=buckets)
+
+    def _with_bucket(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        """Rows with their bucket; each bucket is one partition, so keys are together as well."""
+        if not spec.bucket_by:
+            return df.withColumn(BUCKET, F.lit(0))
+        # Spark deals rows to partitions by this same hash.
+        bucket = F.pmod(F.hash(spec.bucket_by), F.lit(spec.buckets))
+        return df.repartition(spec.buckets, spec.bucket_by).withColumn(BUCKET, bucket)
+
+    def _stage(self, df: DataFrame, spec: TableSpec, check_keys: bool) -> tuple[DataFrame, int]:
+        """The batch, computed once and checked, and its number of rows."""
+        ensure_checkpoint_dir(self.spark)
+        rows = self._with_bucket(align(df, spec), spec)
+        bad = F.lit(False)
+        if check_keys and spec.primary_key:
+            # The rows of a key are in one partition already, so counting them needs no shuffle.
+            copies = F.count(F.lit(1)).over(Window.partitionBy(*spec.primary_key))
+            bad = (copies > 1) | reduce(or_, [F.col(k).isNull() for k in spec.primary_key])
+        staged = rows.withColumn("_bad", bad).checkpoint()
+        count, wrong = staged.agg(F.count(F.lit(1)), F.count_if("_bad")).first()
+        if wrong:
+            sample = staged.where("_bad").select(*spec.primary_key).limit(5).collect()
+            raise PrimaryKeyViolation(f"{spec.name}: NULL or repeated primary key {spec.primary_key}: {list(map(tuple, sample))}")
+        return staged.drop("_bad"), count
+
+    def _labelled(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        """Rows with the table's layout in the metadata of their first column."""
+        layout = {"primary_key": list(spec.primary_key), "sorted_by": list(spec.sorted_by)}
+        layout |= {"bucket_by": spec.bucket_by or "", "buckets": spec.buckets}
+        first = spec.columns[0]
+        return rows.select(F.col(first).alias(first, metadata=layout), *[c for c in rows.columns if c != first])
+
+    def _write(self, rows: DataFrame, spec: TableSpec, mode: str = "overwrite") -> None:
+        """Put rows with their buckets into the table; ``overwrite`` replaces the buckets they have."""
+        if spec.sorted_by:
+            rows = rows.sortWithinPartitions(BUCKET, *spec.sorted_by)
+        writer = self._labelled(rows, spec).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BUCKET).parquet(self.path(spec.name))
+        self._specs[spec.name] = spec
+
+    def _empty(self, spec: TableSpec, buckets: Iterable[int]) -> None:
+        """Leave buckets without rows. Their files keep the schema, as a table may have no rows at all."""
+        nothing = self._labelled(self.spark.createDataFrame([], spec.schema), spec)
+        for bucket in buckets:
+            nothing.write.mode("overwrite").parquet(f"{self.path(spec.name)}/{BUCKET}={bucket}")
+        self._specs[spec.name] = spec
+
+    def _skipped(self, spec: TableSpec, method: str) -> LoadResult:
+        """An empty batch changes nothing, but a first one still creates the table."""
+        if not self.exists(spec.name):
+            self._empty(spec, [0])
+        return LoadResult(spec.name, method, 0, skipped=True)
 
     def create_like(self, source: TableSpec, target: str | None = None) -> TableSpec:
         """Create an empty table with the source's columns, types and key; keep an existing one."""
         name = target or source.name
-        if self.exists(name):
-            return self.spec(name)
-        spec = TableSpec(name, source.schema, source.primary_key)
-        self._commit(name, spec, [], "create", 0)
-        return spec
-
-    def _target_spec(self, table: str, spec: TableSpec) -> TableSpec:
-        if self.exists(table):
-            stored = self.spec(table)
-            return TableSpec(table, stored.schema, stored.primary_key)
-        return TableSpec(table, spec.schema, spec.primary_key)
+        if not self.exists(name):
+            self._empty(self._target(name, source), [0])
+        return self.spec(name)
 
     def append(
-        self,
-        df: DataFrame,
-        spec: TableSpec,
-        table: str | None = None,
-        check_stored: bool = True,
-        check_keys: bool = True,
+        self, df: DataFrame, spec: TableSpec, table: str | None = None, check_stored: bool = True, check_keys: bool = True
     ) -> LoadResult:
         """Add rows; create the table if absent; reject keys that are NULL, repeated or stored.
 
         ``check_stored=False`` skips the scan for stored keys when the caller has
         already excluded them (as an anti join against the table does).
         """
-        name = table or spec.name
-        target = self._target_spec(name, spec)
-        segment, staged, rows = self._stage(name, df, target)
+        target = self._target(table or spec.name, spec)
+        batch, rows = self._stage(df, target, check_keys)
         if rows == 0:
-            return self._skipped(name, target, "insert")
-        if check_keys:
-            self._check_keys(staged, target, name)
-        head = self.head_commit(name)
-        old_segments = [] if head is None else list(head["segments"])
-        if old_segments and target.primary_key and check_stored:
-            keys = list(target.primary_key)
-            stored = self.read(name).select(*keys)
-            clash = stored.join(small_side(staged.select(*keys)), keys, "left_semi").limit(5).collect()
+            return self._skipped(target, "insert")
+        if check_stored and target.primary_key and self.exists(target.name):
+            keys = [BUCKET, *target.primary_key]
+            stored = self._bucketed(target, _buckets(batch)).select(*keys)
+            clash = stored.join(small_side(batch.select(*keys)), keys, "left_semi").limit(5).collect()
             if clash:
-                raise PrimaryKeyViolation(f"{name}: batch keys already stored: {[tuple(r) for r in clash]}")
-        total = rows + (0 if head is None else int(head["row_count"]))
-        version = self._commit(name, target, old_segments + [segment], "append", total)
-        return LoadResult(name, "insert", version, rows)
-
-    def _skipped(self, name: str, target: TableSpec, method: str) -> LoadResult:
-        """An empty batch changes nothing, but a first one still creates the table."""
-        if not self.exists(name):
-            self._commit(name, target, [], "create", 0)
-        return LoadResult(name, method, None, 0, skipped=True)
+                raise PrimaryKeyViolation(f"{target.name}: batch keys already stored: {[tuple(r)[1:] for r in clash]}")
+        self._write(batch, target, "append")
+        return LoadResult(target.name, "insert", rows)
 
     def overwrite(
-        self,
-        df: DataFrame,
-        spec: TableSpec,
-        table: str | None = None,
-        check_keys: bool = True,
-        empty_replaces: bool = False,
+        self, df: DataFrame, spec: TableSpec, table: str | None = None, check_keys: bool = True, empty_replaces: bool = False
     ) -> LoadResult:
         """Replace the contents.
 
         An empty batch skips the load and keeps the table, unless ``empty_replaces``: then it
         leaves an empty table, as a result that has become empty must.
         """
-        name = table or spec.name
-        target = TableSpec(name, spec.schema, spec.primary_key)
-        segment, staged, rows = self._stage(name, df, target)
-        if rows == 0 and empty_replaces:
-            return LoadResult(name, "overwrite", self._commit(name, target, [], "overwrite", 0), 0)
-        if rows == 0:
-            return self._skipped(name, target, "overwrite")
-        if check_keys:
-            self._check_keys(staged, target, name)
-        version = self._commit(name, target, [segment], "overwrite", rows)
-        return LoadResult(name, "overwrite", version, rows)
-
-    def upsert(
-        self, df: DataFrame, spec: TableSpec, table: str | None = None, check_keys: bool = True
-    ) -> LoadResult:
+        target = self._target(table or spec.name, spec, keep=False)
+        batch, rows = self._stage(df, target, check_keys)
+        if rows == 0 and not empty_replaces:
+            return self._skipped(target, "overwrite")
+        before = _buckets(self._bucketed(self._specs[target.name])) if self.exists(target.name) else {0}
+        if rows:
+            self._write(batch, target)
+        self._empty(target, (before if before or rows else {0}) - (_buckets(batch) if rows else set()))
+        return LoadResult(target.name, "overwrite", rows)
+
+    def upsert(self, df: DataFrame, spec: TableSpec, table: str | None = None, check_keys: bool = True) -> LoadResult:
         """Insert new keys and replace every non-key column of matching keys; delete nothing."""
-        name = table or spec.name
-        target = self._target_spec(name, spec)
-        keys = list(target.primary_key)
-        if not keys:
-            raise ValueError(f"{name}: upsert needs a primary key")
-        segment, staged, rows = self._stage(name, df, target)
+        target = self._target(table or spec.name, spec)
+        if not target.primary_key:
+            raise ValueError(f"{target.name}: upsert needs a primary key")
+        batch, rows = self._stage(df, target, check_keys)
         if rows == 0:
-            return self._skipped(name, target, "upsert")
-        if check_keys:
-            self._check_keys(staged, target, name)
-        head = self.head_commit(name)
-        if head is None or not head["segments"]:
-            version = self._commit(name, target, [segment], "upsert", rows)
-            return LoadResult(name, "upsert", version, rows)
-        old_segments = list(head["segments"])
-        batch_keys = small_side(staged.select(*keys))
-        batch_range = self._pending_ranges.get((name, segment))
-        candidates = self._overlapping(name, old_segments, batch_range, target, keys)
-        segment_of = F.regexp_extract(F.input_file_name(), r"/(seg-[^/]+)/[^/]*$", 1)
-        touched = set()
-        if candidates:
-            touched = {
-                r[0]
-                for r in self._read_segments(name, candidates, target.schema)
-                .select(*keys, segment_of.alias("_segment"))
-                .join(batch_keys, keys, "left_semi")
-                .select("_segment")
-                .distinct()
-                .collect()
-            }
-        kept = [s for s in old_segments if s not in touched]
-        new_segments = kept + [segment]
-        if touched:
-            survivors = self._read_segments(name, sorted(touched), target.schema).join(
-                batch_keys, keys, "left_anti"
-            )
-            new_segments.append(self._write_segment(name, survivors, target))
-        total = self._read_segments(name, new_segments, target.schema).count()
-        version = self._commit(name, target, new_segments, "upsert", total)
-        return LoadResult(name, "upsert", version, rows)
+            return self._skipped(target, "upsert")
+        if self.exists(target.name):
+            self._replace(target, batch, batch.select(BUCKET, *target.primary_key))
+        else:
+            self._write(batch, target)
+        return LoadResult(target.name, "upsert", rows)
 
     def replace_groups(
-        self, df: DataFrame, spec: TableSpec, group: list[str], groups: DataFrame, table: str | None = None
+        self, df: DataFrame, spec: TableSpec, group: Sequence[str], groups: DataFrame, table: str | None = None
     ) -> LoadResult:
         """Make ``df`` the only rows of the given groups; other groups stay as they are.
 
-        ``groups`` lists the group values (for example the sensors a batch touched);
-        rows of those groups that ``df`` lacks are removed, so a group can shrink.
+        ``groups`` lists the group values (for example the sensors a batch touched), the column that
+        buckets are made by among them. Rows of those groups that ``df`` lacks are removed.
         """
-        name = table or spec.name
-        target = self._target_spec(name, spec)
-        segment, staged, rows = self._stage(name, df, target)
-        self._check_keys(staged, target, name)
-        head = self.head_commit(name)
-        old_segments = [] if head is None else list(head["segments"])
-        chosen = small_side(groups.select(*group).distinct())
-        segment_of = F.regexp_extract(F.input_file_name(), r"/(seg-[^/]+)/[^/]*$", 1)
-        touched = set()
-        group_range = None
-        ranged = self._ranged_keys(target)
-        if all(g in ranged for g in group):
-            bounds = chosen.agg(*[F.min(g) for g in group], *[F.max(g) for g in group]).first()
-            if bounds is not None and bounds[0] is not None:
-                lo = {g: bounds[i] for i, g in enumerate(group)}
-                hi = {g: bounds[len(group) + i] for i, g in enumerate(group)}
-                group_range = {"min": [lo.get(k) for k in ranged], "max": [hi.get(k) for k in ranged]}
-        candidates = self._overlapping(name, old_segments, group_range, target, list(group))
-        if candidates:
-            touched = {
-                r[0]
-                for r in self._read_segments(name, candidates, target.schema)
-                .select(*group, segment_of.alias("_segment"))
-                .join(chosen, group, "left_semi")
-                .select("_segment")
-                .distinct()
-                .collect()
-            }
-        if rows == 0 and not touched:
-            return LoadResult(name, "replace", None, 0, skipped=True)
-        new_segments = [s for s in old_segments if s not in touched] + ([segment] if rows else [])
-        if touched:
-            survivors = self._read_segments(name, sorted(touched), target.schema).join(chosen, group, "left_anti")
-            new_segments.append(self._write_segment(name, survivors, target))
-        total = self._read_segments(name, new_segments, target.schema).count()
-        version = self._commit(name, target, new_segments, "replace", total)
-        return LoadResult(name, "replace", version, rows)
-
-    def compact(self, table: str, partitions: int | None = None) -> LoadResult:
-        """Rewrite the current version as one segment (``partitions`` files, or as read).
-
-        Readers keep seeing the same rows; earlier segments stay on disk untouched.
-        """
-        spec = self.spec(table)
-        current = self.read(table)
-        if partitions:
-            current = current.repartition(partitions)
-        segment, _, rows = self._stage(table, current, spec)
-        version = self._commit(table, spec, [segment], "compact", rows)
-        return LoadResult(table, "compact", version, rows)
-
-    def load(self, df: DataFrame, spec: TableSpec, method: str | None = "upsert", table: str | None = None) -> LoadResult:
-        return load_by_method(self, df, spec, method, table=table)
+        target = self._target(table or spec.name, spec)
+        batch, rows = self._stage(df, target, check_keys=True)
+        if self.exists(target.name):
+            chosen = self._with_bucket(groups.select(*group).distinct(), target).select(BUCKET, *group)
+            self._replace(target, batch, chosen, shrinks=True)
+        elif rows:
+            self._write(batch, target)
+        else:
+            return self._skipped(target, "replace")
+        return LoadResult(target.name, "replace", rows)
+
+    def _replace(self, target: TableSpec, batch: DataFrame, old: DataFrame, shrinks: bool = False) -> None:
+        """Write the batch's buckets anew: its rows, and the stored rows that ``old`` does not name."""
+        touched = _buckets(old)
+        kept = self._bucketed(target, touched).join(small_side(old), old.columns, "left_anti")
+        left = _buckets(kept) | _buckets(batch) if shrinks else touched
+        merged = batch.unionByName(kept)
+        if target.bucket_by:
+            merged = merged.repartition(target.buckets, target.bucket_by)
+        self._write(merged, target)
+        self._empty(target, touched - left)
+
+
+def _buckets(rows: DataFrame) -> set[int]:
+    """The buckets that have rows: at most as many as the table has."""
+    return {r[0] for r in rows.select(BUCKET).distinct().collect()}
 
 
 def check_method(method: str | None, case_insensitive: bool = False) -> str:
@@ -443,13 +286,9 @@ def load_by_method(
     """Load by method: 'insert' appends, 'upsert' (default) merges, 'overwrite' replaces.
 
     An empty batch skips the load with every method. ``keys_validated`` skips the
-    batch's own key check when its rows come from a committed table with the same key;
+    batch's own key check when its rows come from a stored table with the same key;
     an insert still checks for keys already stored.
     """
     chosen = check_method(method, case_insensitive)
-    check = not keys_validated
-    if chosen == "insert":
-        return store.append(df, spec, table, check_keys=check)
-    if chosen == "upsert":
-        return store.upsert(df, spec, table, check_keys=check)
-    return store.overwrite(df, spec, table, check_keys=check)
+    load = {"insert": store.append, "upsert": store.upsert, "overwrite": store.overwrite}[chosen]
+    return load(df, spec, table, check_keys=not keys_validated)

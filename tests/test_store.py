@@ -1,4 +1,9 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch.operators.keys import PrimaryKeyViolation
@@ -89,15 +94,33 @@ def test_load_by_method(spark, warehouse):
     assert content(store) == [(1, "b", "x"), (2, "c", None)]
 
 
-def test_upsert_rewrites_only_segments_holding_batch_keys(spark, warehouse):
+def files(store, table="places"):
+    return {p for p in Path(store.path(table)).rglob("*.parquet")}
+
+
+def test_an_upsert_of_one_key_writes_one_bucket(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    store.append(frame(spark, [(i, f"n{i}", None) for i in range(100)]), SPEC)
+    before = files(store)
+    store.upsert(frame(spark, [(4, "d2", "z")]), SPEC)
+    assert len(before) == 8 and len(files(store) - before) == len(before - files(store)) == 1
+    assert content(store) == [(i, "d2" if i == 4 else f"n{i}", "z" if i == 4 else None) for i in range(100)]
+
+
+def test_a_load_shuffles_once_and_keys_are_checked_where_rows_lie(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    spec = store._target("places", SPEC)
+    rows = store._with_bucket(frame(spark, [(1, "a", "x")]), spec)
+    counted = rows.withColumn("n", F.count("*").over(Window.partitionBy(*spec.primary_key)))
+    counted.collect()
+    assert counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange") == 1
+
+
+def test_any_parquet_reader_sees_the_table(spark, warehouse):
     store = TableStore(spark, warehouse)
-    store.append(frame(spark, [(1, "a", None), (2, "b", None)]), SPEC)
-    store.append(frame(spark, [(3, "c", None), (4, "d", None)]), SPEC)
-    before = set(store.head_commit("places")["segments"])
-    store.upsert(frame(spark, [(4, "d2", "z"), (5, "e", None)]), SPEC)
-    after = set(store.head_commit("places")["segments"])
-    assert len(before & after) == 1  # the segment of keys 1 and 2 is kept as it was
-    assert content(store) == [(1, "a", None), (2, "b", None), (3, "c", None), (4, "d2", "z"), (5, "e", None)]
+    store.overwrite(frame(spark, [(1, "a", "x"), (2, "b", None)]), SPEC)
+    table = pq.read_table(store.path("places"), columns=SPEC.columns)
+    assert sorted(table.to_pylist(), key=str) == [dict(zip(SPEC.columns, r)) for r in [(1, "a", "x"), (2, "b", None)]]
 
 
 def test_replace_groups_can_shrink_a_group(spark, warehouse):
@@ -112,31 +135,9 @@ def test_replace_groups_can_shrink_a_group(spark, warehouse):
     assert sorted(tuple(r) for r in store.read("g").collect()) == [(2, "d1")]
 
 
-def test_a_new_store_on_the_same_folder_sees_committed_versions(spark, warehouse):
+def test_a_long_lived_reader_sees_what_others_write(spark, warehouse):
+    reader = TableStore(spark, warehouse)
     TableStore(spark, warehouse).overwrite(frame(spark, [(1, "a", "x")]), SPEC)
-    again = TableStore(spark, warehouse)
-    assert again.spec("places").primary_key == ("location_id",)
-    assert content(again) == [(1, "a", "x")]
-
-
-def test_compact_keeps_rows_in_one_segment(spark, warehouse):
-    store = TableStore(spark, warehouse)
-    for i in range(3):
-        store.append(frame(spark, [(i, f"n{i}", None)]), SPEC)
-    assert len(store.head_commit("places")["segments"]) == 3
-    result = store.compact("places", partitions=1)
-    assert result.rows_written == 3 and len(store.head_commit("places")["segments"]) == 1
-    assert content(store) == [(0, "n0", None), (1, "n1", None), (2, "n2", None)]
-
-
-def test_upsert_scans_only_segments_whose_key_ranges_overlap(spark, warehouse):
-    store = TableStore(spark, warehouse)
-    store.append(frame(spark, [(1, "a", None), (2, "b", None)]), SPEC)
-    store.append(frame(spark, [(10, "j", None), (11, "k", None)]), SPEC)
-    first, second = store.head_commit("places")["segments"]
-    batch = frame(spark, [(11, "k2", "z")])
-    batch_range = {"min": [11], "max": [11]}
-    assert store._overlapping("places", [first, second], batch_range, SPEC, ["location_id"]) == [second]
-    store.upsert(batch, SPEC)
-    assert first in store.head_commit("places")["segments"]
-    assert content(store) == [(1, "a", None), (2, "b", None), (10, "j", None), (11, "k2", "z")]
+    assert reader.spec("places").primary_key == ("location_id",) and content(reader) == [(1, "a", "x")]
+    TableStore(spark, warehouse).upsert(frame(spark, [(1, "b", "y"), (2, "c", None)]), SPEC)
+    assert content(reader) == [(1, "b", "y"), (2, "c", None)]
