@@ -7,11 +7,17 @@ looked up once, however many stations share it, and every location row is kept.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.functions.geo import address_city_state, round_coordinates
 from smogwatch.operators.sizing import small_side
+from smogwatch.schemas import GEOCODE_LOOKUPS
 
 
 def address_places(lookups: DataFrame) -> DataFrame:
@@ -88,43 +94,27 @@ def geocode_stats(locations: DataFrame) -> DataFrame:
     )
 
 
-def geocode_fill_missing(
-    locations: DataFrame,
-    lookups: DataFrame,
-    geocoder,
-    *,
-    partitions: int = 1,
-    calls_per_second: float = 1.0,
+def ask_geocoder(
+    keys: DataFrame, geocoder: Callable[..., tuple], partitions: int = 1, calls_per_second: float = 1.0
 ) -> DataFrame:
-    """New geocoder calls for the coordinate keys that have no successful answer yet.
+    """One geocoder call for each row of ``keys``, as rows of the lookup table.
 
-    ``geocoder(latitude, longitude) -> (status, address dict or None)`` is any picklable
-    callable. Calls are spread over ``partitions`` tasks, each paced to
-    ``calls_per_second`` (public geocoders allow one call per second per client, hence
-    one partition by default). Returns rows shaped like the lookup table, to be
-    appended to it; failed calls are kept, with a NULL address.
+    ``geocoder`` is any picklable callable that takes the row's columns (``latitude``, ``longitude``
+    and any others) by name and returns the status and an address dict or None. Calls are spread
+    over ``partitions`` tasks, each paced to ``calls_per_second`` (public geocoders allow one call
+    per second per client, hence one task by default). Failed calls are kept, with a NULL address.
+    Each evaluation calls again: store the rows once and read them from there.
     """
-    import time
-    from datetime import datetime, timezone
-
-    import pandas as pd
-
-    from smogwatch.schemas import GEOCODE_LOOKUPS
-
-    missing = distinct_geocode_keys(locations, latest_addresses(lookups))
     fields = [f.name for f in GEOCODE_LOOKUPS["address"].dataType.fields]
 
-    def call(batches):
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for lat, lon in zip(batch["latitude"], batch["longitude"]):
-                status, address = geocoder(float(lat), float(lon))
-                rows.append({
-                    "latitude": lat, "longitude": lon, "looked_up_at": datetime.now(timezone.utc),
-                    "status": int(status),
-                    "address": None if address is None else {f: address.get(f) for f in fields},
-                })
+            for key in batch.to_dict("records"):
+                status, address = geocoder(**key)
+                place = None if address is None else {f: address.get(f) for f in fields}
+                rows.append((key["latitude"], key["longitude"], datetime.now(timezone.utc), int(status), place))
                 time.sleep(1.0 / calls_per_second)
             yield pd.DataFrame(rows, columns=GEOCODE_LOOKUPS.fieldNames())
 
-    return missing.repartition(partitions, "latitude", "longitude").mapInPandas(call, GEOCODE_LOOKUPS)
+    return keys.repartition(partitions, "latitude", "longitude").mapInPandas(call, GEOCODE_LOOKUPS)

@@ -474,7 +474,16 @@ def _composed(base: dict[str, str]) -> dict[str, str]:
     earlier = base["city_pollution_rank"].replace("2024-07-01 00:00:00+00", "2024-01-01 00:00:00+00")
     for table in ("location_pages", "sensor_pages", "measurement_pages"):
         earlier = earlier.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE run_id <= {FIRST_RUN})")
+    history = " UNION ALL ".join(
+        f"SELECT CAST({run} AS BIGINT) AS run_id, * FROM ("
+        + base["city_pollution_rank"]
+        .replace("2024-07-01 00:00:00+00", f"{cutoff} 00:00:00+00")
+        .replace("FROM measurement_pages", f"FROM (SELECT * FROM {ALL_PAGES} WHERE run_id <= {run})")
+        + ")"
+        for run, cutoff in ((20250201, "2024-08-01"), (20250301, "2024-09-01"), (20250401, "2024-10-01"))
+    )
     return {
+        "incremental_refresh": history,
         "sensor_coverage_report": bronze + SENSOR_COVERAGE,
         "stuck_value_readings": _chain(LOCATION_CTES, measurement_ctes(pages=ALL_PAGES)) + STUCK_VALUES,
         "sensor_city_bias": bronze + SENSOR_BIAS,

@@ -11,7 +11,7 @@ measurement run, and request listings the run time of the latest location listin
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,8 @@ from smogwatch.plans import bronze as B
 from smogwatch.plans import jobs as J
 from smogwatch.plans import monitoring as M
 from smogwatch.plans import reports as R
+from smogwatch.plans.scheduled import RANKING_HISTORY, scheduled_refresh
+from smogwatch.plans.scheduled import run_time as _run_time
 from smogwatch.plans.user_reports import UserReport, run_user_reports
 from smogwatch.session import ensure_checkpoint_dir, new_run_folder
 from smogwatch.sinks.store import TableStore, load_by_method
@@ -61,10 +63,6 @@ def _landed(spark: SparkSession, folder: str) -> Landed:
     return Landed.read(spark, folder)
 
 
-def _run_time(run_id: int) -> datetime:
-    return datetime.strptime(str(run_id), "%Y%m%d").replace(tzinfo=timezone.utc)
-
-
 def latest_run_time(pages: DataFrame) -> datetime:
     """Run time (midnight UTC of the yyyymmdd run id) of the latest landed run."""
     return _run_time(pages.agg(F.max("run_id")).first()[0])
@@ -528,6 +526,15 @@ def sensor_city_bias(spark: SparkSession, folder: str) -> DataFrame:
     return M.sensor_bias(mea, sen, loc, as_of=_report_as_of(landed))
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze tables, then one scheduled run for each month of 2025; the ranking history."""
+    _, wh = _loaded_bronze(spark, folder, "incremental-refresh")
+    pages = read_landed(spark, folder, "monthly_pages")
+    for run_id in (20250201, 20250301, 20250401):
+        scheduled_refresh(wh.bronze, pages, run_id)
+    return wh.bronze.read(RANKING_HISTORY.name)
+
+
 def report_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Change of the city ranking from the first landed run to the latest, each over its own pages."""
     landed = _landed(spark, folder)

@@ -227,4 +227,9 @@ MEASUREMENTS = TableSpec(
     sorted_by=("period_datetime_to", "sensor_id"),
 )
 
+# Pages as they were fetched or streamed; those of a sensor lie together.
+MEASUREMENT_PAGE_ARCHIVE = TableSpec(
+    "measurement_page_archive", MEASUREMENT_PAGES, MEASUREMENT_PAGE_IDENTITY, bucket_by="sensor_id"
+)
+
 BRONZE_TABLES = (LOCATIONS, SENSORS, MEASUREMENTS)

@@ -76,7 +76,8 @@ def fetch_pages(
 ) -> DataFrame:
     """Landed pages of every request: key columns, page, fetched_at, status, body (JSON text).
 
-    Each request yields its pages up to and including the first empty one. A request that has
+    Each request yields its pages from 1, or from its ``next_page`` if it has that column, up to
+    and including the first empty one. A request that has
     no empty page among its first ``max_pages`` fails: such a listing never ends.
     """
     keys = list(key_columns)
@@ -95,7 +96,7 @@ def fetch_pages(
         for batch in batches:
             for request in batch.to_dict("records"):
                 rows = []
-                for page in range(1, max_pages + 1):
+                for page in range(int(request.get("next_page", 1)), max_pages + 1):
                     response = call_with_retries(transport, request, page, max_retries, default_wait)
                     fetched_at = datetime.now(timezone.utc)
                     rows.append({**{k: request[k] for k in keys}, "page": page, "fetched_at": fetched_at,

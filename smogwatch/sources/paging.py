@@ -113,10 +113,10 @@ def scan_measurement_pages(measurement_pages: DataFrame) -> DataFrame:
 def paging_frontier(measurement_pages: DataFrame) -> DataFrame:
     """Per landed request: lowest empty page, whether paging finished, and the page to fetch next.
 
-    Works on page numbers only: one aggregate per request, with no results payload.
+    Works on page numbers and the number of values, the one field of ``results`` that is read.
     """
     pages = (
-        measurement_pages.select(*S.MEASUREMENT_REQUEST, "page", is_empty_page(F.col("results")).alias("empty"))
+        measurement_pages.select(*S.MEASUREMENT_REQUEST, "page", is_empty_page(F.col("results.value")).alias("empty"))
         .repartition("sensor_id")
         .dropDuplicates([*S.MEASUREMENT_REQUEST, "page", "empty"])
     )

@@ -69,6 +69,7 @@ QUERY_OF = {
     "stuck_value_readings": Q.stuck_value_readings,
     "sensor_city_bias": Q.sensor_city_bias,
     "report_deltas": Q.report_deltas,
+    "incremental_refresh": Q.incremental_refresh,
 }
 
 
