@@ -31,7 +31,8 @@ HELD = 1 << 22  # counts above this fraction of all tokens are held by every tas
 SEGMENT = 256  # words that train together; scores have no such limit
 START_DOCS = 400
 START_ROUNDS = 15
-SLICE = 1 << 23
+SLICE = 1 << 21  # bytes of text that are counted or scored at once
+TRAIN_SLICE = 1 << 20  # training holds several numbers for each word and state
 
 
 @dataclass
@@ -196,7 +197,7 @@ def train(texts: DataFrame, vocab: Vocabulary, rounds: int = 2) -> Model:
         def gathered(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             total = np.zeros(STATES + STATES * STATES + n_classes * STATES)
             for batch in batches:
-                for words in scan_words(batch.column(0), SLICE):
+                for words in scan_words(batch.column(0), TRAIN_SLICE):
                     classes, at = with_ends(shared_vocab.value.look_up(words)[0], words.bounds, end)
                     total += np.concatenate([x.ravel() for x in expected(shared.value, classes, at)])
             place = np.flatnonzero(total)

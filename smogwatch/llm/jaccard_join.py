@@ -31,7 +31,8 @@ from smogwatch.llm.textscan import mix, scan_words, shingles
 
 PERCENT = 75
 SHINGLE = 5
-COUNTED = 1 << 22  # shingles that are counted together while reading
+COUNTED = 1 << 19  # shingles that are counted together while reading
+ROWS_AT_ONCE = 500  # texts, or pairs of sets, that a task works on at once
 FREQUENT_SHARE = 1 << 20  # a shingle is frequent above this fraction of all: so many at most
 FREQUENT_LEAST = 8
 LIKELY = 20  # a star partner shares at least this fraction of a set within the prefixes
@@ -41,6 +42,13 @@ SKETCH_BITS = 4096
 COST_STEP = 8.0  # each factor of this in a prefix's mean count lengthens it by one
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``ROWS_AT_ONCE``, since each may hold a long text or set."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def needed(n: np.ndarray) -> np.ndarray:
     """Least shared shingles of a set of ``n`` with any set that it links to."""
     return (PERCENT * n + 99) // 100
@@ -71,7 +79,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     kept, size, seen = [], 0, set()
-    for batch in batches:
+    for batch in small(batches):
         sets = list(shingle_sets(batch.column(1)))
         keys = [set_key(s) for s in sets]
         yield pa.RecordBatch.from_arrays(
@@ -146,10 +154,9 @@ def _kept(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
     """The pairs ``a, b`` for which ``test`` holds on ``column`` of their sets."""
 
     def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                held = test(batch.column(2), batch.column(3), batch.column(4).to_numpy())
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(held))
+        for batch in small(batches):
+            held = test(batch.column(2), batch.column(3), batch.column(4).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(held))
 
     met = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     sets = sets.select("class", "n", column).join(broadcast_if_small(met), "class", "left_semi")
@@ -168,7 +175,7 @@ def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``class, n, hashes, parity`` of the wanted documents (``_id``, ``class``), one for each class."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = list(shingle_sets(batch.column(1)))
             columns = [pa.array([len(s) for s in sets], pa.int64())]
             columns += [pa.array(v, pa.binary()) for v in ([s.astype("<u8").tobytes() for s in sets], [parity(s) for s in sets])]
@@ -195,13 +202,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(read.where("counted"), total))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        posted = set()
+        for batch in small(batches):
             shared, keys, sizes, least = [], [], [], []
             for hashes in shingle_sets(batch.column(0)):
-                if len(hashes):
+                key = set_key(hashes)
+                if len(hashes) and key not in posted:  # copies post nothing
+                    posted.add(key)
                     prefix, share = prefix_of(hashes, frequent.value)
                     shared.append(prefix)
-                    keys.append(set_key(hashes))
+                    keys.append(key)
                     sizes.append(len(hashes))
                     least.append(share)
             if shared:
@@ -213,11 +223,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     by_shingle = Window.partitionBy("shingle")
     postings = texts.select("text").mapInArrow(prefixes, "shingle long, class long, n int, least int, place int")
+    # Copies in other tasks go before the windows, so no shingle has more rows than classes have it.
     shared = stored(
-        postings.withColumns({"_first": F.min("class").over(by_shingle), "_last": F.max("class").over(by_shingle)})
+        postings.repartition("shingle").distinct().withColumns({"_first": F.min("class").over(by_shingle), "_last": F.max("class").over(by_shingle)})
         .where("_first <> _last")
         .drop("_first", "_last")
-        .distinct()
     )
     owners = filled.groupBy("class").agg(F.min("doc_id").alias("_id"))
     links, sets, open_postings = _joined_by_stars(texts, owners, shared)
