@@ -358,9 +358,27 @@ def reference_sql() -> dict[str, str]:
     return out
 
 
+AQI_BANDS = """CASE WHEN avg_pm25 <= 9.0 THEN {0} WHEN avg_pm25 <= 35.4 THEN {1} WHEN avg_pm25 <= 55.4 THEN {2}
+    WHEN avg_pm25 <= 125.4 THEN {3} WHEN avg_pm25 <= 225.4 THEN {4} ELSE {5} END"""
 _PAGE_COLUMNS = "location_id, sensor_id, run_id, datetime_from, datetime_to, page_size, page, fetched_at, results"
 ALL_PAGES = f"(SELECT {_PAGE_COLUMNS} FROM measurement_pages UNION ALL SELECT {_PAGE_COLUMNS} FROM monthly_pages)"
 
+CITY_DAYS = f"""
+, days AS (
+    SELECT l.city, CAST(CAST(m.period_datetime_from AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day,
+           COUNT(*) AS reading_count, COUNT(value) AS n,
+           SUM(CAST(ROUND(CAST(CAST(value AS VARCHAR) AS DECIMAL(38, 18)) * 1000, 0) AS BIGINT)) AS t
+    FROM bronze_measurements m JOIN bronze_locations l ON l.location_id = m.location_id GROUP BY ALL
+),
+means AS (
+    SELECT *, CASE WHEN n > 0 THEN {_hundredths_to_decimal(_half_away("t", "(10 * n)"))} END AS avg_pm25 FROM days
+)
+SELECT city, day, reading_count, avg_pm25, {AQI_BANDS.format("'Good'", "'Moderate'", "'Unhealthy for Sensitive Groups'",
+    "'Unhealthy'", "'Very Unhealthy'", "'Hazardous'")} AS aqi_category,
+    CAST({AQI_BANDS.format(1, 2, 3, 4, 5, 6)} AS INTEGER) AS aqi_category_order
+FROM means
+"""
+
 SENSOR_COVERAGE = """
 SELECT s.location_id, s.sensor_id, CAST(184 AS BIGINT) AS expected_readings,
        CAST(COUNT(m.value) AS BIGINT) AS delivered_readings, COUNT(m.value) / 184 AS coverage
@@ -484,6 +502,7 @@ def _composed(base: dict[str, str]) -> dict[str, str]:
     )
     return {
         "incremental_refresh": history,
+        "stream_city_daily_aqi": _chain(LOCATION_CTES, measurement_ctes(pages="monthly_pages")) + CITY_DAYS,
         "sensor_coverage_report": bronze + SENSOR_COVERAGE,
         "stuck_value_readings": _chain(LOCATION_CTES, measurement_ctes(pages=ALL_PAGES)) + STUCK_VALUES,
         "sensor_city_bias": bronze + SENSOR_BIAS,

@@ -592,3 +592,18 @@ def stream_measurement_pages(spark: SparkSession, folder: str) -> DataFrame:
     if wh.bronze.exists("measurements"):
         return wh.bronze.read("measurements")
     return spark.createDataFrame([], S.MEASUREMENTS.schema)
+
+
+def stream_city_daily_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the monthly pages until caught up; each city's days as they stand then."""
+    from smogwatch.streaming.city_days import CITY_DAYS, update_city_days
+    from smogwatch.streaming.measurements import landed_page_stream, start_measurement_stream
+
+    landed = _landed(spark, folder)
+    wh = _warehouse(spark, "stream-city-days")
+    wh.bronze.create_like(CITY_DAYS)
+    pages = landed_page_stream(spark, folder, "monthly_pages")
+    progress = f"{wh.root}/_stream"
+    query = start_measurement_stream(pages, _locations(landed), wh.bronze, progress, available_now=True, apply=update_city_days)
+    query.awaitTermination()
+    return wh.bronze.read(CITY_DAYS.name)

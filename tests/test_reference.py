@@ -70,6 +70,7 @@ QUERY_OF = {
     "sensor_city_bias": Q.sensor_city_bias,
     "report_deltas": Q.report_deltas,
     "incremental_refresh": Q.incremental_refresh,
+    "stream_city_daily_aqi": Q.stream_city_daily_aqi,
 }
 
 
