@@ -68,7 +68,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> np.n
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1). The sample is drawn by a hash of the id,
     so reruns agree; it is small enough for one task, which trains on it in hash order.
-    Repeated labels of a document count once, by the lowest; NULL labels are left out.
+    Repeated labels of a document count once, by the lowest; NULL labels are left out. Without any
+    label, all weights are zero, so every text scores a half.
     """
     spark = documents.sparkSession
     known = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
@@ -101,7 +102,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> np.n
         featured, "slot long, label long, places binary, vals binary"
     )
     model = rows.repartition(1).sortWithinPartitions("slot", "places").mapInArrow(trained, "w binary").first()
-    return np.frombuffer(model.w, "<f4")
+    return np.frombuffer(model.w, "<f4") if model else train([]).astype("<f4")
 
 
 def score(documents: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:

@@ -36,6 +36,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(written) if written.count() <= max_rows else written
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, with further underscores in front if ``df`` has such a column already."""
+    while name.lower() in map(str.lower, df.columns):
+        name = f"_{name}"
+    return name
+
+
 def words_of(text: Column) -> Column:
     """The words of a text (runs of non-whitespace) as an array; NULL and blank texts have none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITESPACE))

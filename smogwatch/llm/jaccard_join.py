@@ -337,10 +337,14 @@ def _joined_by_stars(texts: DataFrame, owners: DataFrame, shared: DataFrame) ->
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents with one kept of each group: that with the smallest ``doc_id``.
 
-    Texts without words are all kept, and so is a row without an id. Rows that repeat an id
-    with the same text are copies: one stays.
+    Texts without words are all kept, and so is a row without an id. Of rows equal in id and text
+    one stays. Rows that share an id but differ in text go only if all of them have a smaller
+    relative, so no text is lost.
     """
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    copy = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
-    first = documents.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(copy)).where("_copy = 1").drop("_copy")
-    return first.unionByName(documents.where("doc_id is null"))
+    known = near_duplicates(documents).where("doc_id is not null").groupBy("doc_id")
+    found = checkpointed(known.agg(F.max("component_id").alias("component_id"), F.count("*").alias("rows")))
+    later = found.where("component_id < doc_id").select("doc_id")
+    kept = documents.join(broadcast_if_small(later), "doc_id", "left_anti").select(*documents.columns)
+    if found.where("rows > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id is null"))

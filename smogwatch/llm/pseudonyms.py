@@ -24,7 +24,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogwatch.llm.frames import let
+from smogwatch.llm.frames import let, unused
 
 ROUNDS = 8
 EMAIL = "[\\p{L}\\p{N}._%+-]+@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+"
@@ -295,8 +295,9 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     result = F.when(has_any, let(pattern, rebuilt)).otherwise(
         F.struct(text.alias("text"), F.lit(0).cast("long").alias("n"))
     )
+    done = unused("_done", documents)
     return (
-        documents.withColumn("_done", result)
-        .withColumns({"text": F.col("_done.text"), "n_pseudonyms": F.coalesce(F.col("_done.n"), F.lit(0).cast("long"))})
-        .drop("_done")
+        documents.withColumn(done, result)
+        .withColumns({"text": F.col(f"{done}.text"), "n_pseudonyms": F.coalesce(F.col(f"{done}.n"), F.lit(0).cast("long"))})
+        .drop(done)
     )

@@ -8,6 +8,7 @@ from the folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced; the key is the session's, if it names one."""
-    key = spark.conf.get("smogwatch.pseudonym.key", "smogwatch")
+    """All documents with personal data replaced, by the session's key or a new random one."""
+    key = spark.conf.get("smogwatch.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonymise(documents(spark, folder), key)
 
 
