@@ -2,9 +2,9 @@
 
 The raw text is normally an array of ``{id, name, parameter}`` objects, but its
 elements can be NULL, strings, numbers, arrays or objects without an id, and the text
-itself can be NULL, a bare object or not JSON at all. Parsing it as
-``array<variant>`` keeps every element with its own JSON type, so one odd element
-does not void the list, and a non-array top level reads as NULL.
+itself can be NULL, a bare object or not JSON at all. An object may name a key twice; the
+last value counts. Every JSON string is marked before parsing, so that the text of an object
+and a string that looks like one stay apart.
 """
 
 from __future__ import annotations
@@ -22,23 +22,37 @@ SENSOR_LIST = T.ArrayType(SENSOR_ENTRY)
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
-def _elements(raw_text: Column) -> Column:
-    """The elements of a JSON array; NULL if the whole text is anything else.
+STRING_BODY = r'((?:[^"\\]++|\\.)*+)"'
+MARK = "~"
 
-    The text is read as the only element of an outer array, so words after its end make
-    that invalid instead of being passed over.
-    """
-    outer = F.from_json(F.concat(F.lit("["), raw_text, F.lit("]")), "array<variant>", STRICT)
-    return F.when(F.size(outer) == 1, F.try_variant_get(F.get(outer, F.lit(0)), "$", "array<variant>"))
 
+def _value(marked: Column) -> Column:
+    """A marked JSON value as a variant; NULL for JSON null."""
+    quoted = F.to_json(F.array(F.substring(marked, 2, 2**31 - 1)))
+    as_text = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+    plain = F.regexp_replace(marked, f'"{MARK}{STRING_BODY}', '"$1"')
+    return F.try_parse_json(F.when(marked.startswith(MARK), as_text).otherwise(plain))
 
-def _id_of(element: Column) -> Column:
-    return F.try_variant_get(element, "$.id", "variant")
 
+def _entries(raw_text: Column) -> Column:
+    """``array<struct<id, name>>`` of the objects with an id in a JSON array; NULL for any other text.
 
-def _has_id(element: Column) -> Column:
-    ident = _id_of(element)
-    return ident.isNotNull() & ~F.is_variant_null(ident)
+    The parser passes over what follows a complete value. So the text is read inside an array and
+    inside an object: whatever closes one of them early is an error in the other.
+    """
+    marked = F.regexp_replace(raw_text, f'"{STRING_BODY}', f'"{MARK}$1"')
+    outer = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<string>", STRICT)
+    whole = F.from_json(F.concat(F.lit('{"v":'), marked, F.lit("}")), "v string", STRICT)["v"]
+    is_list = (F.size(outer) == 1) & whole.startswith("[")
+    elements = F.from_json(F.when(is_list, whole), "array<string>", STRICT)
+    fields = F.transform(
+        F.filter(elements, lambda e: e.startswith("{")),
+        lambda e: F.from_json(e, f"`{MARK}id` string, `{MARK}name` string", STRICT),
+    )
+    return F.transform(
+        F.filter(fields, lambda e: e[f"{MARK}id"].isNotNull()),
+        lambda e: F.struct(_value(e[f"{MARK}id"]).alias("id"), _value(e[f"{MARK}name"]).alias("name")),
+    )
 
 
 def clean_sensor_list(raw_text: Column) -> Column:
@@ -48,17 +62,16 @@ def clean_sensor_list(raw_text: Column) -> Column:
     text, text that is not JSON, or JSON that is not an array gives ``[]``.
     """
 
-    def as_object(element: Column) -> Column:
-        name = F.try_variant_get(element, "$.name", "variant")
+    def as_object(entry: Column) -> Column:
         return F.concat(
             F.lit('{"id":'),
-            F.to_json(_id_of(element)),
+            F.to_json(entry["id"]),
             F.lit(',"name":'),
-            F.coalesce(F.to_json(name), F.lit("null")),
+            F.coalesce(F.to_json(entry["name"]), F.lit("null")),
             F.lit("}"),
         )
 
-    kept = F.transform(F.filter(_elements(raw_text), _has_id), as_object)
+    kept = F.transform(_entries(raw_text), as_object)
     return F.coalesce(F.concat(F.lit("["), F.array_join(kept, ","), F.lit("]")), F.lit("[]"))
 
 
@@ -68,10 +81,10 @@ def sensor_entries(text: Column) -> Column:
     Works on raw or cleaned text; an empty, NULL or non-array list gives an empty array.
     """
     entries = F.transform(
-        F.filter(_elements(text), _has_id),
+        _entries(text),
         lambda e: F.struct(
-            F.try_variant_get(e, "$.id", "bigint").alias("id"),
-            F.try_variant_get(e, "$.name", "string").alias("name"),
+            F.try_variant_get(e["id"], "$", "bigint").alias("id"),
+            F.try_variant_get(e["name"], "$", "string").alias("name"),
         ),
     )
     numbered = F.filter(entries, lambda e: e["id"].isNotNull())

@@ -24,17 +24,27 @@ def one(spark, ddl, rows, expr):
 
 def test_clean_keeps_objects_with_ids_in_order(spark):
     raw = '[7, {"units": "ppb", "id": 930}, {"name": "spare"}, {"name": "roof", "id": 12, "id": 12}, [{"id": 1}]]'
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    try:
-        (out,) = one(spark, "t string", [(raw,)], clean_sensor_list(F.col("t")))
-    finally:
-        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    (out,) = one(spark, "t string", [(raw,)], clean_sensor_list(F.col("t")))
     assert out == '[{"id":930,"name":null},{"id":12,"name":"roof"}]'
 
 
+@pytest.mark.parametrize(
+    ("raw", "kept"),
+    [
+        ('[{"id":1,"id":2},{"id":3}]', [(2, None), (3, None)]),
+        (r'["{\"id\": 5}", {"id": "~a\\", "name": "\"~b\" {"}]', [("~a\\", '"~b" {')]),
+        ('[{"id": "", "name": ["x", {"id": "y"}]}, {"id": false}]', [("", ["x", {"id": "y"}]), (False, None)]),
+        (' [ {"id": 6, "parameter": {"id": 2}} ] ', [(6, None)]),
+    ],
+)
+def test_clean_tells_strings_from_objects_and_takes_the_last_of_repeated_keys(spark, raw, kept):
+    (out,) = one(spark, "t string", [(raw,)], clean_sensor_list(F.col("t")))
+    assert json.loads(out) == [{"id": i, "name": n} for i, n in kept]
+
+
 @pytest.mark.parametrize(
     "raw",
-    ["[{'id': 4}]", '[{"id": 4}] and more', '[{"id": 4}], [{"id": 5}]', '[{"id": 4, "name": NaN}]', '[{"id": 4}', "]["],
+    ["[{'id': 4}]", '[{"id": 4}] and more', '[{"id": 4}]] more', '[{"id": 4}]} more', '[{"id": 4}], [{"id": 5}]', '[{"id": 4, "name": NaN}]', '[{"id": 4}', "]["],
 )
 def test_clean_takes_strict_json_only(spark, raw):
     assert one(spark, "t string", [(raw,)], clean_sensor_list(F.col("t"))) == ["[]"]
