@@ -133,9 +133,8 @@ def union_batches(measurement_pages: DataFrame, locations: DataFrame) -> DataFra
 
 def unlisted_sensor_readings(measurement_pages: DataFrame, locations: DataFrame) -> DataFrame:
     """PM2.5 readings per page pair that no stored location lists (dropped by the ingest)."""
-    records = measurement_records(measurement_pages)
-    pm = records.where(F.col("record.parameter.name") == F.lit(MEASURED_PARAMETER))
-    unlisted = pm.join(small_side(listed_pairs(locations)), ["location_id", "sensor_id"], "left_anti")
+    records = measurement_records(measurement_pages, parameter_name=MEASURED_PARAMETER)
+    unlisted = records.join(small_side(listed_pairs(locations)), ["location_id", "sensor_id"], "left_anti")
     return unlisted.groupBy("location_id", "sensor_id").agg(F.count(F.lit(1)).alias("reading_count"))
 
 

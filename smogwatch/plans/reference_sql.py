@@ -363,6 +363,32 @@ AQI_BANDS = """CASE WHEN avg_pm25 <= 9.0 THEN {0} WHEN avg_pm25 <= 35.4 THEN {1}
 _PAGE_COLUMNS = "location_id, sensor_id, run_id, datetime_from, datetime_to, page_size, page, fetched_at, results"
 ALL_PAGES = f"(SELECT {_PAGE_COLUMNS} FROM measurement_pages UNION ALL SELECT {_PAGE_COLUMNS} FROM monthly_pages)"
 
+LOAD_AUDIT = f"""
+, landed AS (
+    SELECT *, row_number() OVER (PARTITION BY datetime_from, datetime_to, fetched_at, page, sensor_id) AS copy,
+           MIN(CASE WHEN coalesce(len(results), 0) = 0 THEN page END)
+               OVER (PARTITION BY sensor_id, datetime_from, datetime_to, run_id) AS first_empty
+    FROM {ALL_PAGES}
+),
+elements AS (SELECT * EXCLUDE (results), unnest(results) AS r FROM landed WHERE len(results) > 0),
+judged AS (
+    SELECT run_id, sensor_id, r.period.datetimeFrom.utc AS start, CASE
+        WHEN copy > 1 THEN 'page copy'
+        WHEN page >= first_empty THEN 'after end'
+        WHEN r.period.datetimeFrom.utc IS NULL
+             OR CAST(r.period.datetimeFrom.utc AS TIMESTAMPTZ) < CAST(datetime_from AS TIMESTAMPTZ)
+             OR CAST(r.period.datetimeFrom.utc AS TIMESTAMPTZ) >= CAST(datetime_to AS TIMESTAMPTZ) THEN 'out of range'
+        WHEN r.parameter.name IS DISTINCT FROM 'pm25' THEN 'other parameter'
+        WHEN NOT EXISTS (SELECT 1 FROM pairs p WHERE p.location_id = e.location_id AND p.sensor_id = e.sensor_id)
+             THEN 'unlisted sensor' END AS dropped
+    FROM elements e
+),
+latest AS (SELECT sensor_id, start, max(run_id) AS last_run FROM judged WHERE dropped IS NULL GROUP BY ALL)
+SELECT run_id, coalesce(dropped, CASE WHEN run_id < last_run THEN 'replaced' ELSE 'loaded' END) AS outcome,
+       CAST(COUNT(*) AS BIGINT) AS reading_count
+FROM judged LEFT JOIN latest USING (sensor_id, start) GROUP BY ALL
+"""
+
 CITY_DAYS = f"""
 , days AS (
     SELECT l.city, CAST(CAST(m.period_datetime_from AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day,
@@ -503,6 +529,7 @@ def _composed(base: dict[str, str]) -> dict[str, str]:
     return {
         "incremental_refresh": history,
         "stream_city_daily_aqi": _chain(LOCATION_CTES, measurement_ctes(pages="monthly_pages")) + CITY_DAYS,
+        "measurement_load_audit": _chain(LOCATION_CTES) + LOAD_AUDIT,
         "sensor_coverage_report": bronze + SENSOR_COVERAGE,
         "stuck_value_readings": _chain(LOCATION_CTES, measurement_ctes(pages=ALL_PAGES)) + STUCK_VALUES,
         "sensor_city_bias": bronze + SENSOR_BIAS,

@@ -48,6 +48,7 @@ from smogwatch.plans import bronze as B
 from smogwatch.plans import jobs as J
 from smogwatch.plans import monitoring as M
 from smogwatch.plans import reports as R
+from smogwatch.plans.audit import audit_load
 from smogwatch.plans.scheduled import RANKING_HISTORY, scheduled_refresh
 from smogwatch.plans.scheduled import run_time as _run_time
 from smogwatch.plans.user_reports import UserReport, run_user_reports
@@ -535,6 +536,14 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.bronze.read(RANKING_HISTORY.name)
 
 
+def measurement_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed readings of all runs by outcome: loaded, or dropped and why; the dropped ones are stored."""
+    landed = _landed(spark, folder)
+    pages = landed.measurement_pages.unionByName(read_landed(spark, folder, "monthly_pages"))
+    locations = B.flat_locations(landed.location_pages).select("location_id", "sensors").checkpoint()
+    return audit_load(pages, locations, new_run_folder(spark, "load-audit") + "/dropped_readings")
+
+
 def report_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Change of the city ranking from the first landed run to the latest, each over its own pages."""
     landed = _landed(spark, folder)
