@@ -42,10 +42,10 @@ def flat_locations(location_pages: DataFrame, country_id: int = DEFAULT_COUNTRY)
     return flatten_locations(location_records(location_pages, country_id))
 
 
-def build_locations(
+def placed_locations(
     location_pages: DataFrame, geocode_lookups: DataFrame, country_id: int = DEFAULT_COUNTRY
 ) -> DataFrame:
-    """The 12-column locations table of one country."""
+    """The locations of one country with city and state, and their coordinates as landed."""
     enriched = enrich_city_state(flat_locations(location_pages, country_id), latest_addresses(geocode_lookups))
     return enriched.select(
         "location_id",
@@ -60,9 +60,18 @@ def build_locations(
         F.col("is_mobile").cast("string").alias("is_mobile"),
         "first_updated_utc",
         "last_updated_utc",
+        "latitude",
+        "longitude",
     )
 
 
+def build_locations(
+    location_pages: DataFrame, geocode_lookups: DataFrame, country_id: int = DEFAULT_COUNTRY
+) -> DataFrame:
+    """The 12-column locations table of one country."""
+    return placed_locations(location_pages, geocode_lookups, country_id).drop("latitude", "longitude")
+
+
 def sensor_detail_pages(sensor_pages: DataFrame, listed: DataFrame) -> DataFrame:
     """Distinct landed detail pages of listed sensors, partitioned on sensor_id."""
     wanted = small_side(listed.select("sensor_id").distinct())

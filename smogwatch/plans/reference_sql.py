@@ -363,6 +363,25 @@ AQI_BANDS = """CASE WHEN avg_pm25 <= 9.0 THEN {0} WHEN avg_pm25 <= 35.4 THEN {1}
 _PAGE_COLUMNS = "location_id, sensor_id, run_id, datetime_from, datetime_to, page_size, page, fetched_at, results"
 ALL_PAGES = f"(SELECT {_PAGE_COLUMNS} FROM measurement_pages UNION ALL SELECT {_PAGE_COLUMNS} FROM monthly_pages)"
 
+FILLED_PLACES = """
+, placed AS (SELECT * FROM enriched WHERE NOT isnan(latitude) AND NOT isnan(longitude)),
+near AS (
+    SELECT m.latitude, m.longitude, s.location_id AS source, s.city, s.state,
+           2 * 6371 * asin(least(1, sqrt(pow(sin(radians(s.latitude - m.latitude) / 2), 2)
+               + cos(radians(m.latitude)) * cos(radians(s.latitude))
+               * pow(sin(radians(s.longitude - m.longitude) / 2), 2)))) AS km
+    FROM (SELECT DISTINCT latitude, longitude FROM placed WHERE city IS NULL) m, placed s
+    WHERE s.city IS NOT NULL
+),
+nearest AS (
+    SELECT * FROM near WHERE km <= 25
+    QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY km, source) = 1
+)
+SELECT l.location_id, coalesce(l.city, n.city) AS city, CASE WHEN n.source IS NULL THEN l.state ELSE n.state END AS state,
+       n.source AS source_location_id, n.km AS distance_km
+FROM enriched l LEFT JOIN nearest n ON l.city IS NULL AND n.latitude = l.latitude AND n.longitude = l.longitude
+"""
+
 LOAD_AUDIT = f"""
 , landed AS (
     SELECT *, row_number() OVER (PARTITION BY datetime_from, datetime_to, fetched_at, page, sensor_id) AS copy,
@@ -529,6 +548,7 @@ def _composed(base: dict[str, str]) -> dict[str, str]:
     return {
         "incremental_refresh": history,
         "stream_city_daily_aqi": _chain(LOCATION_CTES, measurement_ctes(pages="monthly_pages")) + CITY_DAYS,
+        "fill_missing_places": _chain(LOCATION_CTES) + FILLED_PLACES,
         "measurement_load_audit": _chain(LOCATION_CTES) + LOAD_AUDIT,
         "sensor_coverage_report": bronze + SENSOR_COVERAGE,
         "stuck_value_readings": _chain(LOCATION_CTES, measurement_ctes(pages=ALL_PAGES)) + STUCK_VALUES,

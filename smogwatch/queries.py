@@ -49,6 +49,7 @@ from smogwatch.plans import jobs as J
 from smogwatch.plans import monitoring as M
 from smogwatch.plans import reports as R
 from smogwatch.plans.audit import audit_load
+from smogwatch.plans.places import fill_missing_places as _fill_places
 from smogwatch.plans.scheduled import RANKING_HISTORY, scheduled_refresh
 from smogwatch.plans.scheduled import run_time as _run_time
 from smogwatch.plans.user_reports import UserReport, run_user_reports
@@ -370,7 +371,8 @@ def flatten_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_parameter(spark: SparkSession, folder: str) -> DataFrame:
-    flat = flatten_measurements(spark, folder)
+    pages = read_landed(spark, folder, "measurement_pages")
+    flat = _flatten_measurements(P.measurement_records(pages, parameter_name="pm25"))
     return _filter_parameter(flat, "pm25").select("sensor_id", "run_id", "period_datetime_from", "value")
 
 
@@ -536,6 +538,14 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.bronze.read(RANKING_HISTORY.name)
 
 
+def fill_missing_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the locations table with missing cities filled from the nearest station; where each came from."""
+    landed = _landed(spark, folder)
+    filled = _fill_places(B.placed_locations(landed.location_pages, landed.geocode_lookups).checkpoint()).checkpoint()
+    load_by_method(_warehouse(spark, "filled-places").bronze, filled.select(*S.LOCATIONS.columns), S.LOCATIONS, "overwrite")
+    return filled.select("location_id", "city", "state", "source_location_id", "distance_km")
+
+
 def measurement_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Landed readings of all runs by outcome: loaded, or dropped and why; the dropped ones are stored."""
     landed = _landed(spark, folder)

@@ -69,6 +69,7 @@ QUERY_OF = {
     "stuck_value_readings": Q.stuck_value_readings,
     "sensor_city_bias": Q.sensor_city_bias,
     "report_deltas": Q.report_deltas,
+    "fill_missing_places": Q.fill_missing_places,
     "measurement_load_audit": Q.measurement_load_audit,
     "incremental_refresh": Q.incremental_refresh,
     "stream_city_daily_aqi": Q.stream_city_daily_aqi,
