@@ -31,9 +31,9 @@ from smogwatch.llm.textscan import mix, scan_words, shingles
 
 PERCENT = 75
 SHINGLE = 5
-COUNTED = 1 << 19  # shingles that are counted together while reading
+COUNTED = 1 << 21  # shingles that are counted together while reading: a text with copies in many tasks is noticed too
 ROWS_AT_ONCE = 500  # texts, or pairs of sets, that a task works on at once
-FREQUENT_SHARE = 1 << 20  # a shingle is frequent above this fraction of all: so many at most
+FREQUENT_SHARE = 1 << 23  # a shingle is frequent above this fraction of all: so many at most
 FREQUENT_LEAST = 8
 LIKELY = 20  # a star partner shares at least this fraction of a set within the prefixes
 FRUITFUL = 20  # stars go on while at least this fraction of their pairs link
@@ -291,10 +291,12 @@ def _open_pairs(postings: DataFrame) -> int:
 def _star_pairs(postings: DataFrame, turn: int) -> DataFrame:
     """For each class one partner of another group: of the shingles' leaders, the one met most often.
 
-    A shingle's leader is one of its classes, another in each turn. Partners met too seldom
-    to be likely links are left to the full comparison.
+    A shingle's leader is first the class with the fewest rarer shingles: among edited copies of a
+    text, that with the fewest edits, which most others link to. In later turns it is any other one.
+    Partners met too seldom to be likely links are left to the full comparison.
     """
-    leader = F.struct(F.xxhash64("class", F.lit(turn)).alias("h"), "class", "group", "n")
+    rarer = F.col("place") if turn == 0 else F.lit(0)
+    leader = F.struct(rarer.alias("rarer"), F.xxhash64("class", F.lit(turn)).alias("h"), "class", "group", "n")
     leaders = postings.groupBy("shingle").agg(F.min(leader).alias("l"))
     met = (
         postings.join(leaders, "shingle")
