@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -61,7 +61,28 @@ def call_with_retries(
     raise FetchError(f"request {request} page {page}: still rate-limited after {max_retries} retries")
 
 
-PAGES_HELD = 16  # pages of a request that are held before they are passed on
+PAGES_HELD = 64  # pages that are held before they are passed on
+
+
+def fetched_frames(
+    requests: Iterable[dict], fetch_page: Callable[[dict, int], Response], keys: Sequence[str], max_pages: int
+) -> Iterator[pd.DataFrame]:
+    """The pages of all requests, ``PAGES_HELD`` to a frame, since each frame has a cost of its own."""
+    columns = [*keys, "page", "fetched_at", "status", "body"]
+    rows = []
+    for request in requests:
+        for page in range(int(request.get("next_page", 1)), max_pages + 1):
+            response = fetch_page(request, page)
+            rows.append((*[request[k] for k in keys], page, datetime.now(timezone.utc), response.status, response.body))
+            if len(rows) >= PAGES_HELD:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+            if results_count(response.body) == 0:
+                break
+        else:
+            raise FetchError(f"request {request}: no empty page among the first {max_pages}")
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def fetch_pages(
@@ -93,22 +114,10 @@ def fetch_pages(
     )
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for request in batch.to_dict("records"):
-                rows = []
-                for page in range(int(request.get("next_page", 1)), max_pages + 1):
-                    response = call_with_retries(transport, request, page, max_retries, default_wait)
-                    fetched_at = datetime.now(timezone.utc)
-                    rows.append({**{k: request[k] for k in keys}, "page": page, "fetched_at": fetched_at,
-                                 "status": response.status, "body": response.body})
-                    if results_count(response.body) == 0:
-                        break
-                    if len(rows) >= PAGES_HELD:
-                        yield pd.DataFrame(rows, columns=out_schema.fieldNames())
-                        rows = []
-                else:
-                    raise FetchError(f"request {request}: no empty page among the first {max_pages}")
-                yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+        asked = (request for batch in batches for request in batch.to_dict("records"))
+        yield from fetched_frames(
+            asked, lambda request, page: call_with_retries(transport, request, page, max_retries, default_wait), keys, max_pages
+        )
 
     return requests.repartition(partitions, *keys).mapInPandas(fetch, out_schema)
 

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from smogwatch import schemas as S
-from smogwatch.sources.fetch import FetchError, Response, call_with_retries, fetch_pages, landed_results
+from smogwatch.sources.fetch import FetchError, Response, call_with_retries, fetch_pages, fetched_frames, landed_results
 
 
 class MadeUpApi:
@@ -43,3 +43,13 @@ def test_retries_are_bounded_and_other_errors_raise():
         call_with_retries(MadeUpApi(), {"sensor_id": 2}, 1, max_retries=1, sleep=waits.append)
     with pytest.raises(FetchError):
         call_with_retries(api, {"sensor_id": 3}, 1, sleep=waits.append)
+
+
+def test_short_requests_share_a_frame():
+    def made_up_page(request, page):
+        return Response(200, json.dumps({"results": [{"value": 1.0}] * (page == 1)}))
+
+    frames = list(fetched_frames(({"sensor_id": i} for i in range(100)), made_up_page, ["sensor_id"], 5))
+    assert [len(f) for f in frames] == [64, 64, 64, 8]
+    got = [(r.sensor_id, r.page) for f in frames for r in f.itertuples()]
+    assert got == [(i, page) for i in range(100) for page in (1, 2)]
