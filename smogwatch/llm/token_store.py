@@ -234,5 +234,6 @@ def stored_documents(tokens: DataFrame) -> DataFrame:
     whole = tokens.groupBy("part", "place", "doc_id").agg(
         F.min("start").alias("start"), F.sum("n_tokens").alias("n_tokens"), F.collect_list(part).alias("parts")
     )
-    crc = F.udf(lambda parts: joined_crc32(parts), "long")
-    return whole.select("doc_id", "start", "n_tokens", crc("parts").alias("ids_crc32"))
+    # Few documents span several shards, so hardly any parts go to Python.
+    joined = F.udf(lambda parts: parts and joined_crc32(parts), "long")(F.when(F.size("parts") > 1, F.col("parts")))
+    return whole.select("doc_id", "start", "n_tokens", F.coalesce(joined, F.col("parts")[0]["crc32"]).alias("ids_crc32"))

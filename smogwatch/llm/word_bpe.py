@@ -46,7 +46,9 @@ class WordBpe:
             for token, i in model["model"]["vocab"].items()
             if token not in special
         }
-        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
+        # encode_to_numpy, which makes no object for each id, looks for special tokens; no text gives this one.
+        unused = {2 * END: max(ranks.values()) + 1}
+        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens=unused)
 
     def ids(self, text: str) -> array:
         """The ids of a text as unsigned 32-bit numbers."""
@@ -55,7 +57,7 @@ class WordBpe:
         ended = END.join([*parts, ""])
         # Parts and white space make up the whole text, unless it has other characters.
         if len(ended) - len(parts) + sum(map(lower.count, WHITESPACE)) == len(lower) and "<|" not in text:
-            return array("I", self.encoding.encode_ordinary(ended))
+            return array("I", self.encoding.encode_to_numpy(ended, disallowed_special=()).tobytes())
         out = array("I")
         for odd, words in groupby(SPACE.split(text), lambda word: bool(OTHER.search(word))):
             for part in words if odd else [" ".join(words)]:
