@@ -19,6 +19,7 @@ Every link between different groups is tried, so the components are those of all
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ LIKELY = 20  # a star partner shares at least this fraction of a set within the
 FRUITFUL = 20  # stars go on while at least this fraction of their pairs link
 FEW_PAIRS = 0.5  # open pairs for each posting that are compared without further stars
 SKETCH_BITS = 4096
+PASSES = 2  # times that texts are read for their prefixes, each for its share of all shingles
 COST_STEP = 8.0  # each factor of this in a prefix's mean count lengthens it by one
 
 
@@ -150,39 +152,43 @@ def _sets_link(x: pa.Array, y: pa.Array, total: np.ndarray) -> np.ndarray:
     return linked
 
 
-def _kept(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
-    """The pairs ``a, b`` for which ``test`` holds on ``column`` of their sets."""
+def _kept(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
+    """The pairs ``a, b`` for which ``test`` holds on ``value`` of their sets (``class, n, value``)."""
 
     def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             held = test(batch.column(2), batch.column(3), batch.column(4).to_numpy())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(held))
 
-    met = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    sets = sets.select("class", "n", column).join(broadcast_if_small(met), "class", "left_semi")
-    left = sets.select(F.col("class").alias("a"), F.col(column).alias("x"), F.col("n").alias("n_x"))
-    right = sets.select(F.col("class").alias("b"), F.col(column).alias("y"), F.col("n").alias("n_y"))
+    left = sets.select(F.col("class").alias("a"), F.col("value").alias("x"), F.col("n").alias("n_x"))
+    right = sets.select(F.col("class").alias("b"), F.col("value").alias("y"), F.col("n").alias("n_y"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", (F.col("n_x") + F.col("n_y")).alias("total"))
     return both.mapInArrow(tested, "a long, b long")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets link; short sketches rule out most others first."""
-    return _kept(checkpointed(_kept(pairs, sets, "parity", _sketches_allow)), sets, "hashes", _sets_link)
+def _verified(texts: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets link.
+
+    Short sketches rule out most others first, so whole sets are written only for pairs that may link.
+    """
+    for value, test in ((parity, _sketches_allow), (lambda s: s.astype("<u8").tobytes(), _sets_link)):
+        met = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+        sets = stored(_sets(texts, owners.join(met, "class").select("_id", "class"), value))
+        pairs = checkpointed(_kept(pairs, sets, test))
+    return pairs
 
 
-def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``class, n, hashes, parity`` of the wanted documents (``_id``, ``class``), one for each class."""
+def _sets(texts: DataFrame, wanted: DataFrame, value) -> DataFrame:
+    """``class, n`` and ``value`` of the set of each wanted document (``_id``, ``class``)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             sets = list(shingle_sets(batch.column(1)))
-            columns = [pa.array([len(s) for s in sets], pa.int64())]
-            columns += [pa.array(v, pa.binary()) for v in ([s.astype("<u8").tobytes() for s in sets], [parity(s) for s in sets])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["class", "n", "hashes", "parity"])
+            columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([value(s) for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["class", "n", "value"])
 
-    found = documents.select("doc_id", "text").join(broadcast_if_small(wanted), F.col("doc_id") == F.col("_id"))
-    return found.select("class", "text").mapInArrow(read, "class long, n long, hashes binary, parity binary")
+    found = texts.join(broadcast_if_small(wanted), F.col("doc_id") == F.col("_id"))
+    return found.select("class", "text").mapInArrow(read, "class long, n long, value binary")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -201,7 +207,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     total = docs.agg(F.sum("n_shingles")).first()[0] or 0
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(read.where("counted"), total))
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         posted = set()
         for batch in small(batches):
             shared, keys, sizes, least = [], [], [], []
@@ -219,22 +225,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                 columns = [np.concatenate(shared).view(np.int64), np.repeat(np.array(keys, np.int64), each)]
                 columns += [np.repeat(np.array(v, np.int32), each) for v in (sizes, least)]
                 columns.append(np.concatenate([np.arange(n, dtype=np.int32) for n in each]))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "class", "n", "least", "place"])
+                now = columns[0] % PASSES == turn
+                yield pa.RecordBatch.from_arrays([pa.array(c[now]) for c in columns], names=["shingle", "class", "n", "least", "place"])
+
+    def shared_in(turn: int) -> DataFrame:
+        by_shingle = Window.partitionBy("shingle")
+        postings = texts.select("text").mapInArrow(lambda b: prefixes(b, turn), "shingle long, class long, n int, least int, place int")
+        # Copies in other tasks go before the windows, so no shingle has more rows than classes have it.
+        return stored(
+            postings.repartition("shingle").distinct().withColumns({"_first": F.min("class").over(by_shingle), "_last": F.max("class").over(by_shingle)})
+            .where("_first <> _last")
+            .drop("_first", "_last")
+        )
 
-    by_shingle = Window.partitionBy("shingle")
-    postings = texts.select("text").mapInArrow(prefixes, "shingle long, class long, n int, least int, place int")
-    # Copies in other tasks go before the windows, so no shingle has more rows than classes have it.
-    shared = stored(
-        postings.repartition("shingle").distinct().withColumns({"_first": F.min("class").over(by_shingle), "_last": F.max("class").over(by_shingle)})
-        .where("_first <> _last")
-        .drop("_first", "_last")
-    )
+    # Most shingles stand in one text only and end here; in turns, they never lie on disk all at once.
+    shared = reduce(DataFrame.union, map(shared_in, range(PASSES)))
     owners = filled.groupBy("class").agg(F.min("doc_id").alias("_id"))
-    links, sets, open_postings = _joined_by_stars(texts, owners, shared)
-    pairs = checkpointed(_open_candidates(open_postings))
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(sets, "class", "left_anti")
-    sets = sets.union(stored(_sets(texts, owners.join(wanted, "class").select("_id", "class"))))
-    more = checkpointed(_verify(pairs, sets))
+    links, open_postings = _joined_by_stars(texts, owners, shared)
+    more = _verified(texts, owners, checkpointed(_open_candidates(open_postings)))
     components = connected_components(links.union(more)).withColumnRenamed("node", "class")
     classes = owners.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = classes.groupBy("component").agg(F.min("_id").alias("component_id"))
@@ -309,31 +317,24 @@ def _star_pairs(postings: DataFrame, turn: int) -> DataFrame:
     return met.groupBy(F.col("class").alias("a")).agg(F.max_by("b", F.struct("_met", "b")).alias("b"))
 
 
-def _joined_by_stars(texts: DataFrame, owners: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Links found by stars, the sets read for them, and the postings still open between groups.
+def _joined_by_stars(texts: DataFrame, owners: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links found by stars, and the postings still open between groups.
 
     Stars go on while they find many links and many pairs are open, so a large group whose members are
     only partly alike comes together in a few turns, each over what the one before left open.
     """
-    links, sets, postings, turn = None, None, _open_between(shared, None), 0
+    links, postings, turn = None, _open_between(shared, None), 0
     few = FEW_PAIRS * shared.count()
     while True:
         pairs = checkpointed(_star_pairs(postings, turn))
-        missing = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-        if sets is not None:
-            missing = missing.join(sets, "class", "left_anti")
-        missing = checkpointed(missing)
-        if sets is None or not missing.isEmpty():
-            read = stored(_sets(texts, owners.join(missing, "class").select("_id", "class")))
-            sets = read if sets is None else sets.union(read)
-        found = checkpointed(_verify(pairs, sets))
+        found = _verified(texts, owners, pairs)
         links = found if links is None else links.union(found)
         count = found.count()
         if turn == 0 or count:
             postings = _open_between(postings, connected_components(links))
         turn += 1
         if count * FRUITFUL < pairs.count() or _open_pairs(postings) <= few:
-            return links, sets, postings
+            return links, postings
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
