@@ -14,10 +14,12 @@ keys. Lines with an equal key are compared with the earliest of them, word by wo
 that one is earlier. Groups only ever pass on their earliest line, so a line that a third of the
 corpus holds costs no more than others.
 
-Long lines are cut into parts of about seven words at places that the words themselves decide, so
-an edit leaves most parts as they were. A long line is compared with the earliest line that holds
-each of its parts, over all words of both, and goes if one of these matches. The number of
-comparisons is at most that of the parts, however many lines share one.
+Two long lines that match have ``SHARED_RUN`` consecutive words in common. Of the runs of ``PART``
+words in every such stretch, each line marks the one with the least hash, so both mark the same one.
+A long line is first compared with the earliest line that marks each of its runs. Lines that stay are
+then compared with the earlier lines that mark one of them at a like place. As ``k`` edits spoil at most
+``k`` disjoint stretches, the ``k + 1`` rarest of a line's stretches find every match.
+Lengths, places and sketches of the words rule out nearly all pairs before whole lines are read.
 """
 
 from __future__ import annotations
@@ -37,7 +39,12 @@ LEAST_WORDS = 8
 LEAST_COPIED = 4
 WORDS_AN_EDIT = 20
 LONG = 2 * WORDS_AN_EDIT
-SPREAD = 3  # a part of a long line begins at a word whose hash is the least within this many words
+SHARED_RUN = 13  # of 40 words, two edits leave 38 in three runs at most; longer lines share longer ones
+PART = 6
+PLACE_BITS = 12
+LOW_BITS = PLACE_BITS + 1  # these bits of a part tell its place in the line and if it stands for a stretch
+LOW = np.uint64((1 << LOW_BITS) - 1)
+SKETCH = ("s0", "s1", "s2", "s3")  # 256 bits: whether an odd number of the line's words fall on each
 BROADCAST_LINES = 1_000_000  # lists of lines are broadcast up to this many lines in total
 
 
@@ -132,34 +139,55 @@ def within(x: np.ndarray, y: np.ndarray, most: int) -> bool:
     return reach.get(m - n, -1) >= n
 
 
-def line_parts(words: Words, runs: Sequences, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``first`` of the long lines, and hashes of their parts, a row for each part."""
-    n = np.where(end - first >= LONG, end - first, 0)
+def over_windows(x: np.ndarray, pick: np.ufunc, size: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``size`` consecutive values."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        x, width = pick(x[:-step], x[step:]), width + step
+    return x
+
+
+def line_parts(runs: Sequences, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``first`` of the long lines, and their marked runs of words, a row for each."""
+    n = np.where(end - first >= LONG, end - first - PART + 1, 0)
+    line = np.repeat(np.arange(len(n)), n)
+    if not len(line):
+        return line, np.zeros(0, np.uint64)
+    place = np.arange(len(line)) - (np.cumsum(n) - n)[line]
+    at = place + first[line]
+    value = mix(runs.of(at, at + PART))
+    size = SHARED_RUN - PART + 1
+    least = over_windows(value, np.minimum, size)
+    least[place[size - 1 :] < size - 1] = 0  # these windows reach into the next line
+    marked = over_windows(np.pad(least, size - 1), np.maximum, size) == value
+    # Disjoint stretches of a line begin at multiples of their length; the first least run stands for each.
+    start = np.flatnonzero((place[: len(least)] % SHARED_RUN == 0) & (least > 0))
+    stands = np.zeros(len(line), bool)
+    stands[start + np.argmin(value[start[:, None] + np.arange(size)], axis=1)] = True
+    low = (place & ((1 << PLACE_BITS) - 1)) | (stands.astype(np.int64) << PLACE_BITS)
+    return line[marked], (mix(value[marked]) & ~LOW) | low[marked].astype(np.uint64)
+
+
+def sketches(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A row of four 64-bit numbers for each line: the parities of its words in 256 groups."""
+    n = end - first
     line = np.repeat(np.arange(len(n)), n)
-    begins = np.cumsum(n) - n
-    at = np.arange(len(line)) + (first - begins)[line]
-    value = mix(words.hashes[at])
-    cut = np.ones(len(line), bool)
-    for d in range(1, SPREAD + 1):
-        other = line[d:] != line[:-d]
-        cut[d:] &= other | (value[d:] < value[:-d])
-        cut[:-d] &= other | (value[:-d] <= value[d:])
-    cut[begins[n > 0]] = True
-    start = np.flatnonzero(cut)
-    size = np.diff(np.r_[start, len(line)])
-    start, size = start[size > SPREAD], size[size > SPREAD]
-    return line[start], mix(mix(runs.of(at[start], at[start] + size) + size.astype(np.uint64)))
+    at = np.arange(len(line)) - (np.cumsum(n) - n)[line] + first[line]
+    group = (mix(words.hashes[at]) >> np.uint64(56)).astype(np.int64)
+    odd = np.bincount(line * 256 + group, minlength=256 * len(n)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 4)
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per line: document, number, hash and number of its words, hashes of its halves or parts."""
+    """A row per line: document, number, hash and number of its words, hashes of its halves or parts, sketch."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for words in scan_words(batch.column(1)):
             text, line, first, end = line_bounds(words)
             runs, n = Sequences(words.hashes), end - first
             key = mix(runs.of(first, end) + n.astype(np.uint64))
-            owner, part = line_parts(words, runs, first, end)
+            owner, part = line_parts(runs, first, end)
             owners, parts = [owner], [part]
             short = np.flatnonzero((n >= LEAST_WORDS) & (n <= LONG))
             a, b = first[short], end[short]
@@ -167,7 +195,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size = half.astype(np.uint64) * np.uint64(2)
                 owners += [short, short]
                 parts += [mix(runs.of(a, a + half) + size), mix(runs.of(b - half, b) + size + np.uint64(1))]
-            owner, part = np.concatenate(owners), np.concatenate(parts)
+            owner, part = np.concatenate(owners), np.concatenate([parts[0], *[p & ~LOW for p in parts[1:]]])
+            long = n >= LONG
+            sketch = np.zeros((len(n), len(SKETCH)), np.int64)
+            sketch[long] = sketches(words, first[long], end[long])
             order = np.lexsort((part, owner))
             owner, part = owner[order], part[order]
             new = np.r_[True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])][: len(owner)]
@@ -178,8 +209,9 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     *[pa.array(x.astype(np.int32)) for x in (line, n)],
                     pa.array(key.view(np.int64)),
                     pa.ListArray.from_arrays(places, part[new].view(np.int64)),
+                    *[pa.array(x, mask=~long) for x in sketch.T],
                 ],
-                names=["doc", "line", "size", "key", "parts"],
+                names=["doc", "line", "size", "key", "parts", *SKETCH],
             )
 
 
@@ -240,16 +272,52 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), own)
 
 
+def _may_match(x: dict[str, Column], y: dict[str, Column]) -> Column:
+    """Whether long lines that mark the same run may match: one edit moves it by a word and changes two."""
+    most = F.least(x["edits"], y["edits"])
+    moved = F.pmod(x["place"] - y["place"] + most, F.lit(1 << PLACE_BITS))
+    bits = sum((F.bit_count(x[c].bitwiseXOR(y[c])) for c in SKETCH), F.lit(0))
+    return (F.abs(x["size"] - y["size"]) <= most) & (moved <= 2 * most) & (bits <= 2 * most)
+
+
+def _rarest(holders: DataFrame) -> DataFrame:
+    """Of each line, the shared parts that stand for its ``edits + 1`` rarest stretches."""
+    stretches = F.expr(f"size div {SHARED_RUN}")
+    by_line = Window.partitionBy("key")
+    ranked = holders.where("stands").withColumns(
+        {"_place": F.row_number().over(by_line.orderBy("held", "place")), "_alone": stretches - F.count("*").over(by_line)}
+    )
+    return ranked.where(F.col("_alone") + F.col("_place") <= F.col("edits") + 1).drop("_place", "_alone")
+
+
+def _words_of(texts: DataFrame, firsts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``doc, line, key, words`` of the first of each of the lines ``keys``."""
+    wanted = checkpointed(firsts.join(keys, "key").select("first.doc", "first.line", "key"))
+    return stored(
+        texts.join(lists_by_document(wanted, "_doc", F.struct("line", "key"), "lines"), F.col("doc") == F.col("_doc"))
+        .select("doc", "text", "lines")
+        .mapInArrow(_words, "doc long, line int, key long, words binary")
+        .dropDuplicates(["key"])
+    )
+
+
+def _compared(pairs: DataFrame, lines: DataFrame, test) -> DataFrame:
+    """``doc, line`` of the lines ``key`` that match the earlier line ``other``, by ``test``."""
+    left = lines.select("doc", "line", "key", F.col("words").alias("x"))
+    right = lines.select(F.col("key").alias("other"), F.col("words").alias("y"))
+    return pairs.join(left, "key").join(right, "other").select("doc", "line", "x", "y").mapInArrow(test, "doc long, line int")
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc, line`` of every line that an earlier one matches; lines count from 0.
 
     Earlier is a lower ``doc_id``, then a lower line; documents without an id come last.
     """
     texts = documents.select(document_key().alias("doc"), "text")
-    lines = stored(texts.mapInArrow(_lines, "doc long, line int, size int, key long, parts array<long>"))
+    lines = stored(texts.mapInArrow(_lines, f"doc long, line int, size int, key long, parts array<long>, {' long, '.join(SKETCH)} long"))
     place = F.struct("doc", "line")
     firsts = stored(
-        lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("parts").alias("parts"))
+        lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("size", "parts", *SKETCH)])
     )
     copies = (
         lines.select("doc", "line", "key")
@@ -257,27 +325,40 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .where(place != F.col("first"))
         .select("doc", "line")
     )
-    by_part = firsts.select("key", "size", "first", F.explode("parts").alias("part"))
-    earliest = by_part.groupBy("part").agg(
-        F.min(F.struct("first", "key", "size")).alias("e"), F.min("key").alias("a"), F.max("key").alias("b")
+    by_part = Window.partitionBy("part")
+    low = F.col("part").bitwiseAND(F.lit(int(LOW))).cast("int")
+    shared = stored(
+        firsts.select("key", "size", F.explode("parts").alias("part"))
+        .select("key", "size", F.shiftright("part", LOW_BITS).alias("part"), low.alias("low"))
+        .withColumns({"_a": F.min("key").over(by_part), "_b": F.max("key").over(by_part), "held": F.count("*").over(by_part)})
+        .where("_a <> _b")
+        .drop("_a", "_b")
     )
-    met = by_part.drop("first").join(earliest.where("a <> b").select("part", "e.key", "e.size").toDF("part", "other", "other_size"), "part")
-    like = F.abs(F.col("size") - F.col("other_size")) <= F.floor(F.least("size", "other_size") / WORDS_AN_EDIT)
-    long_pair = (F.col("size") >= LONG) & (F.col("other_size") >= LONG) & (F.col("key") != F.col("other")) & like
-    met = stored(
-        met.where((F.col("size") <= LONG) | long_pair)
-        .select("key", F.when(long_pair, F.col("other")).alias("other"))
-        .distinct()
-    )
-    long_pairs = met.where("other is not null")
-    close = met.select("key").union(long_pairs.select("other")).distinct()
-    wanted = checkpointed(firsts.join(close, "key").select("first.doc", "first.line", "key"))
-    chosen = stored(
-        texts.join(lists_by_document(wanted, "_doc", F.struct("line", "key"), "lines"), F.col("doc") == F.col("_doc"))
-        .select("doc", "text", "lines")
-        .mapInArrow(_words, "doc long, line int, key long, words binary")
-        .dropDuplicates(["key"])
+    marks = shared.where(F.col("size") >= LONG).select(
+        "key",
+        "size",
+        "part",
+        "held",
+        F.col("low").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("place"),
+        (F.col("low") >= 1 << PLACE_BITS).alias("stands"),
+        F.expr(f"int(size div {WORDS_AN_EDIT})").alias("edits"),
     )
+    holders = stored(marks.join(firsts.select("key", "first", *SKETCH), "key"))
+    earliest = holders.groupBy("part").agg(F.min(F.struct("first", *[c for c in holders.columns if c not in ("first", "part")])).alias("e"))
+
+    def long_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        x, y = ({c: F.col(f"{side}.{c}") for c in holders.columns} for side in "xy")
+        met = (x["part"] == y["part"]) & _may_match(x, y) & (y["first"] < x["first"])
+        return later.alias("x").join(earlier.alias("y"), met).select(x["key"], y["key"].alias("other")).distinct()
+
+    with_earliest = checkpointed(long_pairs(holders, earliest.select("part", "e.*")))
+    short = shared.where(F.col("size") <= LONG).select("key")
+    chosen = _words_of(texts, firsts, short.union(with_earliest.select("key")).union(with_earliest.select("other")).distinct())
+    near_long = checkpointed(_compared(with_earliest, chosen, _matching_long).distinct())
+    gone = near_long.select(F.struct("doc", "line").alias("first"))
+    with_others = checkpointed(long_pairs(_rarest(holders.join(gone, "first", "left_anti")), holders).join(with_earliest, ["key", "other"], "left_anti"))
+    others = _words_of(texts, firsts, with_others.select("key").union(with_others.select("other")).distinct())
+    near_long = near_long.union(_compared(with_others, others, _matching_long))
     variants = chosen.where(F.length("words") <= 8 * LONG).mapInArrow(_keys, "doc long, line int, key long, variant long")
     earliest = variants.groupBy("variant").agg(
         F.min(F.struct("doc", "line", "key")).alias("e"), F.max("key").alias("b"), F.min("key").alias("a")
@@ -288,12 +369,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select("key", F.col("e.key").alias("other"))
         .distinct()
     )
-    left = chosen.select("doc", "line", "key", F.col("words").alias("x"))
-    right = chosen.select(F.col("key").alias("other"), F.col("words").alias("y"))
-    near = pairs.join(left, "key").join(right, "other").select("doc", "line", "x", "y").mapInArrow(_matching, "doc long, line int")
-    near_long = long_pairs.join(left, "key").join(right, "other").select("doc", "line", "x", "y").mapInArrow(_matching_long, "doc long, line int")
-    near = near.union(near_long)
-    return copies.union(near).distinct()
+    return copies.union(_compared(pairs, chosen, _matching)).union(near_long).distinct()
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

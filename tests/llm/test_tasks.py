@@ -151,6 +151,27 @@ def test_long_lines_may_differ_by_a_word_in_twenty(spark):
     assert {r.doc_id: r.lines_removed for r in rows} == dict(enumerate(map(int, gone)))
 
 
+def test_a_long_line_is_compared_with_more_than_the_earliest_holder_of_its_parts(spark):
+    """Every part of the last line stands in a still earlier line that does not match it."""
+    base = prose(4, 60).split(" ")
+    halves = [" ".join([*base[:36], *prose(5, 24).split(" ")]), " ".join([*prose(6, 24).split(" "), *base[24:]])]
+    texts = [*halves, " ".join(base), " ".join([*base[:30], "edited", *base[31:]])]
+    rows = without_repeated_lines(made_up(spark, texts)).collect()
+    assert {r.doc_id: r.lines_removed for r in rows} == {0: 0, 1: 0, 2: 0, 3: 1}
+
+
+def test_edits_in_every_part_of_a_long_line_are_found(spark):
+    texts = []
+    for i in range(30):
+        base = prose(100 + i, 40 + i).split(" ")
+        copy = list(base)
+        for n in range(1, len(base) // 20 + 1):
+            copy[n * len(base) // (len(base) // 20 + 1)] = f"edited{n}"
+        texts += [" ".join(base), " ".join(copy)]
+    rows = without_repeated_lines(made_up(spark, texts)).collect()
+    assert {r.doc_id: r.lines_removed for r in rows} == {i: i % 2 for i in range(60)}
+
+
 def test_word_edits_equal_the_usual_recurrence():
     draw = random.Random(8)
     for _ in range(400):
