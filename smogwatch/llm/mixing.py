@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogwatch.llm.frames import checkpointed
+from smogwatch.llm.frames import broadcast_if_small, checkpointed
 
 
 SLOTS = 256
@@ -111,8 +111,9 @@ def _sampled(
         )
     )
     in_cell = Window.partitionBy("source", "_class", "_slot").orderBy("size", "_id")
+    # Cells are few and narrow. Sent to all tasks, they spare the documents a second shuffle.
     placed = sized.withColumn("_place", F.row_number().over(in_cell)).join(
-        starts,
+        broadcast_if_small(starts),
         F.col("source").eqNullSafe(F.col("_s_source"))
         & (F.col("_class") == F.col("_s_class"))
         & (F.col("_slot") == F.col("_s_slot")),
