@@ -17,7 +17,7 @@ corpus holds costs no more than others.
 Two long lines that match have ``SHARED_RUN`` consecutive words in common. Of the runs of ``PART``
 words in every such stretch, each line marks the one with the least hash, so both mark the same one.
 A long line is first compared with the earliest line that marks each of its runs. Lines that stay are
-then compared with the earlier lines that mark one of them at a like place. As ``k`` edits spoil at most
+then compared with the earlier lines that mark one of them at a like place, or more than once. As ``k`` edits spoil at most
 ``k`` disjoint stretches, the ``k + 1`` rarest of a line's stretches find every match.
 Lengths, places and sketches of the words rule out nearly all pairs before whole lines are read.
 """
@@ -42,7 +42,8 @@ LONG = 2 * WORDS_AN_EDIT
 SHARED_RUN = 13  # of 40 words, two edits leave 38 in three runs at most; longer lines share longer ones
 PART = 6
 PLACE_BITS = 12
-LOW_BITS = PLACE_BITS + 1  # these bits of a part tell its place in the line and if it stands for a stretch
+LOW_BITS = PLACE_BITS + 2  # these bits of a part tell its place in the line, if it stands for a stretch, and if it repeats
+MOST_STOOD = (1 << PLACE_BITS) - 1  # a part that repeats has the number of its stretches for a place, up to this
 LOW = np.uint64((1 << LOW_BITS) - 1)
 SKETCH = ("s0", "s1", "s2", "s3")  # 256 bits: whether an odd number of the line's words fall on each
 BROADCAST_LINES = 1_000_000  # lists of lines are broadcast up to this many lines in total
@@ -111,7 +112,11 @@ def match(x: np.ndarray, y: np.ndarray) -> bool:
 def within(x: np.ndarray, y: np.ndarray, most: int) -> bool:
     """Whether at most ``most`` words changed, added or dropped turn ``x`` into ``y``."""
     n, m = len(x), len(y)
-    if abs(n - m) > most or len(np.intersect1d(x, y)) < len(np.unique(x)) - most:
+    if abs(n - m) > most:
+        return False
+    (a, times_a), (b, times_b) = np.unique(x, return_counts=True), np.unique(y, return_counts=True)
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    if np.minimum(times_a[i], times_b[j]).sum() < max(n, m) - most:  # too few words in common, in any order
         return False
 
     def run(i: int, j: int) -> int:
@@ -149,7 +154,10 @@ def over_windows(x: np.ndarray, pick: np.ufunc, size: int) -> np.ndarray:
 
 
 def line_parts(runs: Sequences, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``first`` of the long lines, and their marked runs of words, a row for each."""
+    """Places in ``first`` of the long lines, and their marked runs of words, a row for each different run.
+
+    A line that says the same words over and over marks one run at hundreds of places.
+    """
     n = np.where(end - first >= LONG, end - first - PART + 1, 0)
     line = np.repeat(np.arange(len(n)), n)
     if not len(line):
@@ -165,8 +173,14 @@ def line_parts(runs: Sequences, first: np.ndarray, end: np.ndarray) -> tuple[np.
     start = np.flatnonzero((place[: len(least)] % SHARED_RUN == 0) & (least > 0))
     stands = np.zeros(len(line), bool)
     stands[start + np.argmin(value[start[:, None] + np.arange(size)], axis=1)] = True
-    low = (place & ((1 << PLACE_BITS) - 1)) | (stands.astype(np.int64) << PLACE_BITS)
-    return line[marked], (mix(value[marked]) & ~LOW) | low[marked].astype(np.uint64)
+    line, place, stands, value = line[marked], place[marked], stands[marked], mix(value[marked]) & ~LOW
+    order = np.lexsort((value, line))
+    line, value = line[order], value[order]
+    new = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (value[1:] != value[:-1])])
+    stood = np.minimum(np.add.reduceat(stands[order].astype(np.int64), new), MOST_STOOD)
+    once = (place[order][new] & ((1 << PLACE_BITS) - 1)) | (stood << PLACE_BITS)
+    low = np.where(np.diff(np.r_[new, len(line)]) == 1, once, stood | (1 << (PLACE_BITS + 1)))
+    return line[new], value[new] | low.astype(np.uint64)
 
 
 def sketches(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -273,21 +287,26 @@ def document_key() -> Column:
 
 
 def _may_match(x: dict[str, Column], y: dict[str, Column]) -> Column:
-    """Whether long lines that mark the same run may match: one edit moves it by a word and changes two."""
+    """Whether long lines that mark the same run may match: one edit moves it by a word and changes two.
+
+    The places tell nothing if one of the lines marks the run more than once.
+    """
     most = F.least(x["edits"], y["edits"])
     moved = F.pmod(x["place"] - y["place"] + most, F.lit(1 << PLACE_BITS))
     bits = sum((F.bit_count(x[c].bitwiseXOR(y[c])) for c in SKETCH), F.lit(0))
-    return (F.abs(x["size"] - y["size"]) <= most) & (moved <= 2 * most) & (bits <= 2 * most)
+    return (F.abs(x["size"] - y["size"]) <= most) & (x["repeats"] | y["repeats"] | (moved <= 2 * most)) & (bits <= 2 * most)
 
 
 def _rarest(holders: DataFrame) -> DataFrame:
     """Of each line, the shared parts that stand for its ``edits + 1`` rarest stretches."""
     stretches = F.expr(f"size div {SHARED_RUN}")
     by_line = Window.partitionBy("key")
-    ranked = holders.where("stands").withColumns(
-        {"_place": F.row_number().over(by_line.orderBy("held", "place")), "_alone": stretches - F.count("*").over(by_line)}
+    rarer = by_line.orderBy("held", "part").rowsBetween(Window.unboundedPreceding, -1)
+    shared = F.when(F.col("stood") < MOST_STOOD, F.col("stood")).otherwise(stretches)
+    ranked = holders.where("stood > 0").withColumns(
+        {"_rarer": F.coalesce(F.sum("stood").over(rarer), F.lit(0)), "_alone": stretches - F.sum(shared).over(by_line)}
     )
-    return ranked.where(F.col("_alone") + F.col("_place") <= F.col("edits") + 1).drop("_place", "_alone")
+    return ranked.where(F.col("_alone") + F.col("_rarer") <= F.col("edits")).drop("_rarer", "_alone")
 
 
 def _words_of(texts: DataFrame, firsts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -330,17 +349,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     shared = stored(
         firsts.select("key", "size", F.explode("parts").alias("part"))
         .select("key", "size", F.shiftright("part", LOW_BITS).alias("part"), low.alias("low"))
-        .withColumns({"_a": F.min("key").over(by_part), "_b": F.max("key").over(by_part), "held": F.count("*").over(by_part)})
-        .where("_a <> _b")
-        .drop("_a", "_b")
+        .withColumn("held", F.count("*").over(by_part))
+        .where("held > 1")
     )
+    place_bits = F.col("low").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    repeats = F.col("low") >= 1 << (PLACE_BITS + 1)
     marks = shared.where(F.col("size") >= LONG).select(
         "key",
         "size",
         "part",
         "held",
-        F.col("low").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("place"),
-        (F.col("low") >= 1 << PLACE_BITS).alias("stands"),
+        place_bits.alias("place"),
+        repeats.alias("repeats"),
+        F.when(repeats, place_bits).otherwise(F.shiftright("low", PLACE_BITS)).alias("stood"),
         F.expr(f"int(size div {WORDS_AN_EDIT})").alias("edits"),
     )
     holders = stored(marks.join(firsts.select("key", "first", *SKETCH), "key"))

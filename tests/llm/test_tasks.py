@@ -1,11 +1,13 @@
 """Operators that run numpy inside tasks, against plain Python, exact round trips and held-out rows."""
 
 import collections
+import itertools
 import math
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from smogwatch.llm import classifier
 from smogwatch.llm.components import connected_components
 from smogwatch.llm.hmm import score_texts
 from smogwatch.llm.jaccard_join import near_duplicates, without_near_duplicates
-from smogwatch.llm.line_dedup import within, without_repeated_lines
+from smogwatch.llm.line_dedup import Sequences, line_parts, within, without_repeated_lines
 from smogwatch.llm.packing import best_cuts, pack_documents
+from smogwatch.llm.textscan import scan_words
 from smogwatch.llm.token_counts import PieceCounter, count_tokens
 from tests.llm.rows import ODD, empty, made_up, prose, repeated, words
 from tests.llm.test_columns import shingle_set
@@ -172,6 +175,31 @@ def test_edits_in_every_part_of_a_long_line_are_found(spark):
     assert {r.doc_id: r.lines_removed for r in rows} == {i: i % 2 for i in range(60)}
 
 
+def test_a_phrase_said_over_and_over_is_marked_once():
+    scanned = next(scan_words(pa.array([" ".join(["over and"] * 300)])))
+    line, parts = line_parts(Sequences(scanned.hashes), np.array([0]), np.array([600]))
+    assert line.tolist() == [0] and len(parts) == 1
+
+
+def test_long_lines_of_repeated_phrases_go_if_any_earlier_line_matches(spark):
+    draw, texts = random.Random(12), []
+    phrases = [prose(200 + i, 1 + i % 3) for i in range(6)]
+    for _ in range(25):
+        base = " ".join(" ".join([draw.choice(phrases)] * draw.randrange(5, 25)) for _ in range(6)).split(" ")
+        texts.append(" ".join([*base, *["end"] * 41]))
+        for edits in (len(base) // 20, len(base) // 20 + 3):
+            copy = texts[-1].split(" ")
+            for n in range(edits):
+                at = draw.randrange(len(copy))
+                copy[at : at + draw.randrange(2)] = [f"edited{n}"] * draw.randrange(2)
+            texts.append(" ".join(copy))
+    numbers = collections.defaultdict(itertools.count().__next__)
+    lines = [np.array([numbers[w] for w in words(t)], np.uint64) for t in texts]
+    gone = {i: int(any(within(x, y, min(len(x), len(y)) // 20) for y in lines[:i])) for i, x in enumerate(lines)}
+    assert 20 < sum(gone.values()) < 60
+    assert {r.doc_id: r.lines_removed for r in without_repeated_lines(made_up(spark, texts)).collect()} == gone
+
+
 def test_word_edits_equal_the_usual_recurrence():
     draw = random.Random(8)
     for _ in range(400):
